@@ -179,3 +179,35 @@ def append_relational(spark: SparkSession, folder: str) -> DataFrame:
 def from_literal_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A car table from literal rows, typed by the declared car schema."""
     return spark.createDataFrame(rows, CARS)
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds, one statement per job above.
+CAR_NAMES_SQL = "SELECT car_id, name FROM cars"
+USA_CAR_NAMES_SQL = "SELECT car_id, name FROM cars WHERE origin = 'USA'"
+CARS_NOT_USA_SQL = "SELECT car_id, name, origin FROM cars WHERE origin <> 'USA'"
+CARS_OVER_140_HP_SQL = ("SELECT car_id, name, horsepower FROM cars "
+                        "WHERE coalesce(horsepower, 0) > 140")
+HORSEPOWER_STATS_SQL = """
+SELECT avg(horsepower) AS avg_horsepower, min(horsepower) AS min_horsepower,
+       max(horsepower) AS max_horsepower, sum(horsepower)::BIGINT AS sum_horsepower
+FROM cars"""
+CARS_PER_ORIGIN_SQL = "SELECT origin, count(*) AS count FROM cars GROUP BY origin"
+CAR_WEIGHT_KG_SQL = """
+SELECT car_id, name, weight_in_lbs, weight_in_lbs::DOUBLE / 2.2::DOUBLE AS weight_in_kg
+FROM cars"""
+RUNNING_AVERAGE_HORSEPOWER_SQL = """
+SELECT avg(horsepower) AS avg_horsepower, count(horsepower) AS cars_counted FROM cars"""
+NEWEST_HORSEPOWER_BY_NAME_SQL = """
+SELECT name, horsepower FROM (
+  SELECT name, horsepower, row_number() OVER (PARTITION BY name ORDER BY car_id DESC) AS rn
+  FROM cars) WHERE rn = 1"""
+PUSHED_CARS_SQL = "SELECT car_id, name, horsepower, origin FROM cars"
+UPPER_KEYED_NAMES_SQL = "SELECT upper(name) AS key, name AS value FROM cars"
+CAR_JSON_MESSAGES_SQL = """
+SELECT name AS key,
+       '{' || concat_ws(',', '"Name":' || to_json(name),
+                        CASE WHEN horsepower IS NOT NULL THEN '"Horsepower":' || horsepower END,
+                        CASE WHEN origin IS NOT NULL THEN '"Origin":' || to_json(origin) END)
+       || '}' AS value
+FROM cars"""
+ALL_CARS_SQL = "SELECT * FROM cars"

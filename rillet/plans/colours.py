@@ -91,3 +91,44 @@ def live_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     stream = watermarked_window_counts(read_stream(spark, folder, "colour_lines"))
     return appended_result(spark, "colour_window_counts_live", stream)
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+DECODED_COLOURS_SQL = """
+SELECT line_id, arrived AT TIME ZONE 'UTC' AS arrived,
+       make_timestamp(TRY_CAST(f[1] AS BIGINT) * 1000) AS event_time, f[2] AS colour
+FROM (SELECT line_id, arrived, string_split(value, ',') AS f FROM colour_lines
+      WHERE value IS NOT NULL)
+WHERE len(f) = 2 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[1] AS BIGINT) <= 9223372036854775 AND f[2] <> ''"""
+_COLOUR_BATCHES = f"""
+WITH valid AS ({DECODED_COLOURS_SQL}),
+lines AS (
+  SELECT l.line_id, date_trunc('second', l.arrived AT TIME ZONE 'UTC') AS batch_second,
+         v.event_time, v.colour
+  FROM colour_lines l LEFT JOIN valid v USING (line_id)),
+batches AS (
+  SELECT batch_second, count(event_time) AS rows, min(event_time) AS min_event,
+         max(event_time) AS max_event
+  FROM lines GROUP BY batch_second),
+marks AS (
+  SELECT *,
+    max(max_event) OVER (ORDER BY batch_second ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - INTERVAL 2 SECOND AS wm_in_force,
+    max(max_event) OVER (ORDER BY batch_second ROWS UNBOUNDED PRECEDING)
+      - INTERVAL 2 SECOND AS watermark
+  FROM batches),
+judged AS (
+  SELECT l.line_id, l.event_time, l.colour, m.wm_in_force,
+    make_timestamp((epoch_us(l.event_time) // 2000000) * 2000000) AS window_start,
+    make_timestamp((epoch_us(l.event_time) // 2000000) * 2000000 + 2000000) AS window_end
+  FROM lines l JOIN marks m USING (batch_second) WHERE l.event_time IS NOT NULL)"""
+COLOUR_WINDOW_COUNTS_SQL = f"""{_COLOUR_BATCHES}
+SELECT window_start, window_end, colour, count(*) AS count FROM judged
+WHERE NOT coalesce(window_end <= wm_in_force, false)
+  AND window_end <= (SELECT max(watermark) FROM marks)
+GROUP BY 1, 2, 3"""
+LATE_COLOUR_LINES_SQL = f"""{_COLOUR_BATCHES}
+SELECT line_id, event_time, colour, window_start FROM judged WHERE window_end <= wm_in_force"""
+COLOUR_BATCH_PROGRESS_SQL = f"""{_COLOUR_BATCHES}
+SELECT batch_second, rows, min_event, max_event, watermark FROM marks"""

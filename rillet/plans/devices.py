@@ -153,3 +153,44 @@ def closed_sums_keyed_store(spark: SparkSession, folder: str) -> DataFrame:
     stream = spark.readStream.schema(closed.schema).parquet(staged)
     start_foreach_batch(stream, table.upsert, checkpoint=f"{work}/checkpoint")
     return table.read().select(*BUCKET_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+VALID_READINGS_SQL = """
+SELECT reading_id, device_id, TRY_CAST(replace(reading_time, 'T', ' ') AS TIMESTAMP) AS event_time,
+       metric, received AT TIME ZONE 'UTC' AS received
+FROM readings
+WHERE regexp_full_match(reading_time,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]{1,6})?')
+  AND TRY_CAST(replace(reading_time, 'T', ' ') AS TIMESTAMP) IS NOT NULL"""
+_BUCKETED = f"""
+SELECT *, epoch_ms(event_time) - epoch_ms(event_time) % 300000 AS window_start
+FROM ({VALID_READINGS_SQL})"""
+BUCKET_RUNNING_SUMS_SQL = f"""
+SELECT device_id, window_start, window_start + 299999 AS window_end, sum(metric) AS sum
+FROM ({_BUCKETED}) GROUP BY device_id, window_start"""
+CLOSED_BUCKET_SUMS_SQL = f"""
+WITH rows AS (SELECT *, date_trunc('hour', received) AS batch_hour FROM ({_BUCKETED})),
+batches AS (SELECT batch_hour, max(event_time) AS max_event FROM rows GROUP BY batch_hour),
+marks AS (
+  SELECT batch_hour,
+    max(max_event) OVER (ORDER BY batch_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - INTERVAL 1 DAY AS wm_in_force,
+    max(max_event) OVER (ORDER BY batch_hour ROWS UNBOUNDED PRECEDING) - INTERVAL 1 DAY AS watermark
+  FROM batches),
+kept AS (
+  SELECT r.* FROM rows r JOIN marks m USING (batch_hour)
+  WHERE m.wm_in_force IS NULL OR r.event_time >= m.wm_in_force)
+SELECT device_id, window_start, window_start + 299999 AS window_end, sum(metric) AS sum
+FROM kept GROUP BY device_id, window_start
+HAVING (window_start + 299999) * 1000 < (SELECT epoch_us(max(watermark)) FROM marks)"""
+BUCKET_ROLLOVER_SQL = f"""
+WITH scanned AS (
+  SELECT *, max(window_start) OVER (PARTITION BY device_id ORDER BY reading_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM ({_BUCKETED})),
+sums AS (
+  SELECT device_id, window_start, sum(metric) AS sum FROM scanned
+  WHERE max_before IS NULL OR window_start >= max_before GROUP BY device_id, window_start)
+SELECT device_id, window_start, window_start + 299999 AS window_end, sum FROM sums s
+WHERE window_start < (SELECT max(window_start) FROM sums t WHERE t.device_id = s.device_id)"""

@@ -79,3 +79,26 @@ def stocks_decode(spark: SparkSession, folder: str) -> DataFrame:
 def stocks_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stock price lines that do not decode, with file, line number and raw value."""
     return decode_stocks(read_table(spark, folder, "stock_lines")).quarantine
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+DECODED_USAGE_SQL = """
+SELECT line_id, f[1] AS post_type, TRY_CAST(f[2] AS INTEGER) AS post_count,
+       TRY_CAST(f[3] AS BIGINT) AS storage_used
+FROM (SELECT line_id, string_split(value, ',') AS f FROM usage_lines WHERE value IS NOT NULL)
+WHERE len(f) = 3 AND f[1] <> ''
+  AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL"""
+USAGE_TOTALS_BY_TYPE_SQL = f"""
+SELECT post_type, sum(post_count)::BIGINT AS total_count, sum(storage_used)::BIGINT AS total_storage,
+       CASE WHEN sum(post_count) = 0 THEN NULL
+            ELSE sum(storage_used)::DOUBLE / sum(post_count) END AS average_storage
+FROM ({DECODED_USAGE_SQL}) GROUP BY post_type"""
+DECODED_STOCKS_SQL = """
+SELECT file_name, line_no, f[1] AS company, try_strptime(f[2], '%b %d %Y')::DATE AS date,
+       CAST(trim(f[3]) AS DOUBLE) AS value
+FROM (SELECT file_name, line_no, string_split(value, ',') AS f FROM stock_lines)
+WHERE len(f) = 3 AND f[1] <> ''
+  AND regexp_full_match(f[2], '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{4}')
+  AND try_strptime(f[2], '%b %d %Y') IS NOT NULL
+  AND regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"""

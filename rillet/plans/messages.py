@@ -101,3 +101,21 @@ def upper_publish(spark: SparkSession, folder: str,
         publish(stream.select("key", "value"), topic="messages_upper",
                 checkpoint=f"{work}/checkpoint", bootstrap_servers=bootstrap_servers)
     return appended_result(spark, "messages_upper_publish", stream.drop("key"), f"{work}/sent")
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+DECODED_CLICKS_SQL = """
+SELECT partition, "offset", f[1] AS session_id, TRY_CAST(f[2] AS BIGINT) AS click_duration
+FROM (SELECT partition, "offset", string_split(try(decode(value)), ',') AS f
+      FROM messages WHERE topic = 'responses')
+WHERE f IS NOT NULL AND len(f) = 2 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]+')
+  AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL"""
+ROLLING_MEAN_OF_LAST_THREE_CLICKS_SQL = f"""
+SELECT session_id, partition, "offset", avg_duration FROM (
+  SELECT session_id, partition, "offset",
+    avg(click_duration) OVER w AS avg_duration, row_number() OVER w2 AS k
+  FROM ({DECODED_CLICKS_SQL})
+  WINDOW w AS (PARTITION BY session_id ORDER BY partition, "offset"
+               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+         w2 AS (PARTITION BY session_id ORDER BY partition, "offset"))
+WHERE k >= 3"""

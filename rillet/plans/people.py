@@ -98,3 +98,44 @@ def json_batches(spark: SparkSession, folder: str, out: str | None = None) -> Da
     schema = T.StructType([*PERSON.fields, T.StructField("line_id", T.LongType()),
                            T.StructField("batch_minute", T.TimestampType())])
     return spark.read.schema(schema).json(out).select(*PERSON_COLUMNS, "batch_minute")
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+DECODED_PEOPLE_SQL = """
+SELECT line_id, arrived AT TIME ZONE 'UTC' AS arrived,
+  CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+  f[2] AS first_name, f[3] AS middle_name, f[4] AS last_name, f[5] AS gender,
+  CASE WHEN regexp_full_match(f[6], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN TRY_CAST(f[6] AS DATE) END AS birth_date,
+  f[7] AS ssn,
+  CASE WHEN regexp_full_match(f8, '-?[0-9]+') THEN TRY_CAST(f8 AS INTEGER) END AS salary
+FROM (SELECT *, CASE WHEN len(f) >= 8 THEN array_to_string(f[8:], ':') END AS f8
+      FROM (SELECT line_id, arrived, string_split(value, ':') AS f FROM people_lines))"""
+PERSON_ROWS_SQL = ("SELECT line_id, id, first_name, middle_name, last_name, gender, birth_date, "
+                   f"ssn, salary FROM ({DECODED_PEOPLE_SQL})")
+PERSON_AGES_SQL = f"""
+SELECT line_id,
+  coalesce(first_name, 'null') || ' ' || coalesce(last_name, 'null') AS full_name,
+  (2024 - year(birth_date)
+   - CASE WHEN 331 < month(birth_date) * 100 + day(birth_date) THEN 1 ELSE 0 END)::INTEGER AS age
+FROM ({DECODED_PEOPLE_SQL}) WHERE birth_date IS NOT NULL"""
+FIRST_AND_MIDDLE_NAMES_SQL = f"""
+SELECT line_id, 'first' AS kind, first_name AS name FROM ({DECODED_PEOPLE_SQL})
+UNION ALL
+SELECT line_id, 'middle' AS kind, middle_name AS name FROM ({DECODED_PEOPLE_SQL})"""
+HIGH_INCOME_PEOPLE_SQL = f"SELECT * FROM ({PERSON_ROWS_SQL}) WHERE salary > 80000"
+LINES_PER_MINUTE_SQL = """
+WITH counts AS (
+  SELECT date_trunc('minute', arrived AT TIME ZONE 'UTC') AS m, count(*) AS lines
+  FROM people_lines GROUP BY 1),
+grid AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MINUTE)) AS m FROM counts)
+SELECT grid.m AS batch_minute, coalesce(counts.lines, 0)::BIGINT AS lines
+FROM grid LEFT JOIN counts USING (m)"""
+FIRST_NAMES_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', arrived) AS batch_minute, first_name, count(*) AS count
+FROM ({DECODED_PEOPLE_SQL}) WHERE first_name IS NOT NULL GROUP BY 1, 2"""
+PEOPLE_WITH_BATCH_MINUTE_SQL = f"""
+SELECT line_id, id, first_name, middle_name, last_name, gender, birth_date, ssn, salary,
+       date_trunc('minute', arrived) AS batch_minute
+FROM ({DECODED_PEOPLE_SQL})"""

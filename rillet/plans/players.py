@@ -84,3 +84,20 @@ def stream_stream(spark: SparkSession, folder: str) -> DataFrame:
     joined = join_players_bands(read_stream(spark, folder, "players"),
                                 read_stream(spark, folder, "bands"), "inner")
     return appended_result(spark, "players_bands_stream_join", joined)
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+_PLAYER_BAND_COLUMNS = ("p.id AS player_id, p.name AS player_name, b.id AS band_id, "
+                        "b.name AS band_name, b.hometown, b.year")
+PLAYERS_BANDS_INNER_SQL = (f"SELECT {_PLAYER_BAND_COLUMNS} FROM players p "
+                           "JOIN bands b ON p.band = b.id")
+PLAYERS_BANDS_LEFT_SQL = (f"SELECT {_PLAYER_BAND_COLUMNS} FROM players p "
+                          "LEFT JOIN bands b ON p.band = b.id")
+PLAYERS_BANDS_RIGHT_SQL = (f"SELECT {_PLAYER_BAND_COLUMNS} FROM players p "
+                           "RIGHT JOIN bands b ON p.band = b.id")
+PLAYERS_BANDS_FULL_SQL = (f"SELECT {_PLAYER_BAND_COLUMNS} FROM players p "
+                          "FULL JOIN bands b ON p.band = b.id")
+PLAYERS_WITH_BAND_SQL = ("SELECT id, name, band FROM players p "
+                         "WHERE EXISTS (SELECT 1 FROM bands b WHERE b.id = p.band)")
+PLAYERS_WITHOUT_BAND_SQL = ("SELECT id, name, band FROM players p "
+                            "WHERE NOT EXISTS (SELECT 1 FROM bands b WHERE b.id = p.band)")

@@ -258,3 +258,84 @@ def processing_time_char_count(spark: SparkSession, folder: str) -> DataFrame:
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "char_count"))
     return complete_result(spark, "processing_time_char_count", stream)
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+ENGLISH_POSTS_SQL = """
+SELECT post_id, created AT TIME ZONE 'UTC' AS created, user_name, followers, text
+FROM posts WHERE lang = 'en' AND text IS NOT NULL"""
+RENDERED_POSTS_SQL = f"""
+SELECT post_id, 'User ' || user_name || ' (' || coalesce(followers::VARCHAR, 'null')
+       || ' followers) says: ' || text AS line
+FROM ({ENGLISH_POSTS_SQL})"""
+SHORT_POST_LINES_SQL = """
+SELECT post_id, text FROM posts WHERE text IS NOT NULL AND length(text) <= 5"""
+_WORD_LISTS = """
+SELECT post_id, created AT TIME ZONE 'UTC' AS created, lang,
+  CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]
+       ELSE string_split(rtrim(text, ' '), ' ') END AS words
+FROM posts WHERE text IS NOT NULL"""
+POST_WORDS_SQL = f"""
+SELECT post_id, generate_subscripts(words, 1)::INTEGER AS position, unnest(words) AS word
+FROM ({_WORD_LISTS})"""
+_TIMED_WORDS = f"SELECT post_id, created, lang, unnest(words) AS word FROM ({_WORD_LISTS})"
+
+
+def sliding_windows_sql(rows_sql: str, length_s: int, slide_s: int) -> str:
+    """Each row of ``rows_sql`` (with ``created``) once per window of ``length_s`` seconds
+    starting every ``slide_s`` seconds that holds it, as ``window_start``/``window_end``."""
+    return f"""
+SELECT make_timestamp((epoch_us(created) // {slide_s * 1_000_000} - j) * {slide_s * 1_000_000})
+         AS window_start,
+       make_timestamp((epoch_us(created) // {slide_s * 1_000_000} - j) * {slide_s * 1_000_000}
+                      + {length_s * 1_000_000}) AS window_end, r.*
+FROM ({rows_sql}) r, range(0, {length_s // slide_s}) t(j)"""
+
+
+WORD_COUNTS_60S_SQL = f"""
+SELECT window_start, window_end, word, count(*) AS count
+FROM ({sliding_windows_sql(_TIMED_WORDS, 60, 30)}) GROUP BY 1, 2, 3"""
+LONG_WORD_MONEY_SQL = f"""
+SELECT window_start, window_end, 2 * count(*) AS money
+FROM ({sliding_windows_sql(_TIMED_WORDS, 30, 10)}) WHERE length(word) >= 10
+GROUP BY 1, 2"""
+WORD_CLASS_MONEY_SQL = f"""
+SELECT window_start, window_end, 'expensive' AS word_class, 2 * count(*) AS money
+FROM ({sliding_windows_sql(_TIMED_WORDS, 30, 10)}) WHERE length(word) >= 10
+GROUP BY 1, 2"""
+_POST_LINES = ("SELECT post_id, created AT TIME ZONE 'UTC' AS created, text "
+               "FROM posts WHERE text IS NOT NULL")
+POST_ROWS_TRAILING_SQL = ("SELECT window_start, window_end, post_id, text FROM "
+                          f"({sliding_windows_sql(_POST_LINES, 10, 1)})")
+POST_ROWS_SLIDING_SQL = ("SELECT window_start, window_end, post_id, text FROM "
+                         f"({sliding_windows_sql(_POST_LINES, 10, 5)})")
+POST_ROWS_TUMBLING_SQL = ("SELECT window_start, window_end, post_id, text FROM "
+                          f"({sliding_windows_sql(_POST_LINES, 10, 10)})")
+POST_LINES_PER_HOUR_SQL = f"""
+SELECT window_start, window_end, count(*) AS count
+FROM ({sliding_windows_sql(_POST_LINES, 3600, 30)}) GROUP BY 1, 2"""
+POST_CHARS_10S_SQL = f"""
+SELECT window_start, window_end, sum(length(text))::BIGINT AS total_chars
+FROM ({sliding_windows_sql(_POST_LINES, 10, 5)}) GROUP BY 1, 2"""
+ENGLISH_LENGTH_5S_SQL = f"""
+SELECT window_start, window_end, count(*) AS posts, avg(length(text)) AS avg_length
+FROM ({sliding_windows_sql(ENGLISH_POSTS_SQL, 5, 5)}) GROUP BY 1, 2"""
+_HASHTAGS = f"SELECT created, word AS hashtag FROM ({_TIMED_WORDS}) WHERE lang = 'en' AND starts_with(word, '#')"
+HASHTAG_COUNTS_60S_SQL = f"""
+SELECT window_start, window_end, hashtag, count(*) AS count
+FROM ({sliding_windows_sql(_HASHTAGS, 60, 10)}) GROUP BY 1, 2, 3"""
+TOP_TEN_HASHTAGS_SQL = f"""
+SELECT window_start, window_end, rank::INTEGER AS rank, hashtag, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, hashtag) AS rank
+  FROM ({HASHTAG_COUNTS_60S_SQL}))
+WHERE rank <= 10"""
+DAILY_HEAVY_HASHTAGS_SQL = f"""
+WITH c AS (SELECT created::DATE AS day, hashtag, count(*) AS n FROM ({_HASHTAGS}) GROUP BY 1, 2),
+t AS (SELECT day, sum(n) AS total FROM c GROUP BY day)
+SELECT day, hashtag, n::DOUBLE AS approx_count FROM c JOIN t USING (day)
+WHERE n >= 0.01 * total"""
+POST_LINE_COUNT_SQL = "SELECT count(*) AS line_count FROM posts"
+NUMERIC_LINE_SUM_SQL = """
+SELECT sum(TRY_CAST(regexp_extract(text, '^(-?[0-9]+)', 1) AS INTEGER))::BIGINT AS agg_so_far
+FROM posts WHERE regexp_full_match(text, '-?[0-9]+(\\.[0-9]+)?')"""
+COUNT_BY_TEXT_SQL = "SELECT text, count(*) AS count FROM posts WHERE text IS NOT NULL GROUP BY text"

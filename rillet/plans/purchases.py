@@ -134,3 +134,47 @@ def replay_backfill(spark: SparkSession, folder: str,
     staged = stage_batches(purchases, batch_hour, f"{work}/staged")
     stream = replay_stream(spark, staged, purchases.schema, max_files_per_trigger)
     return appended_result(spark, "purchases_replay_backfill", stream, f"{work}/landed")
+
+
+# Reference SQL (DuckDB dialect) over the stored feeds.
+_TIMED_PURCHASES = ("SELECT time AT TIME ZONE 'UTC' AS t, item, quantity FROM purchases "
+                    "WHERE time IS NOT NULL")
+DAILY_ITEM_TOTALS_SQL = f"""
+SELECT date_trunc('day', t) AS window_start, date_trunc('day', t) + INTERVAL 1 DAY AS window_end,
+       item, sum(quantity)::BIGINT AS total_quantity
+FROM ({_TIMED_PURCHASES}) GROUP BY 1, 2, 3
+ORDER BY window_start, total_quantity DESC NULLS LAST, item"""
+_HOURLY_WINDOWS = f"""
+SELECT date_trunc('hour', t) - INTERVAL (j) HOUR AS window_start,
+       date_trunc('hour', t) - INTERVAL (j) HOUR + INTERVAL 24 HOUR AS window_end, item, quantity
+FROM ({_TIMED_PURCHASES}), range(0, 24) r(j)"""
+SLIDING_ITEM_TOTALS_SQL = f"""
+SELECT window_start, window_end, item, sum(quantity)::BIGINT AS total_quantity
+FROM ({_HOURLY_WINDOWS}) GROUP BY 1, 2, 3
+ORDER BY window_start, total_quantity DESC NULLS LAST, item"""
+
+
+def best_seller_sql(totals_sql: str) -> str:
+    """The top item per window of ``totals_sql``: largest total, then smallest item."""
+    return f"""
+SELECT window_start, window_end, item, total_quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start
+                               ORDER BY total_quantity DESC, item) AS rn
+  FROM ({totals_sql}) WHERE item IS NOT NULL AND total_quantity IS NOT NULL)
+WHERE rn = 1"""
+
+
+DAILY_BEST_SELLER_SQL = best_seller_sql(DAILY_ITEM_TOTALS_SQL)
+SLIDING_BEST_SELLER_SQL = best_seller_sql(SLIDING_ITEM_TOTALS_SQL)
+DAILY_TOTALS_SQL = f"""
+SELECT date_trunc('day', t) AS window_start, date_trunc('day', t) + INTERVAL 1 DAY AS window_end,
+       sum(quantity)::BIGINT AS total_quantity
+FROM ({_TIMED_PURCHASES}) GROUP BY 1, 2"""
+SLIDING_TOTALS_SQL = f"""
+SELECT window_start, window_end, sum(quantity)::BIGINT AS total_quantity
+FROM ({_HOURLY_WINDOWS}) GROUP BY 1, 2"""
+REPLAYED_PURCHASES_SQL = """
+SELECT purchase_id, time AT TIME ZONE 'UTC' AS time, item, quantity,
+       received AT TIME ZONE 'UTC' AS received,
+       date_trunc('hour', received AT TIME ZONE 'UTC') AS batch_hour
+FROM purchases"""
