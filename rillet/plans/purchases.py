@@ -19,7 +19,8 @@ from rillet.sources.replay import replay_stream, stage_batches
 from rillet.sources.tables import read_stream, read_table
 
 def leaderboard_order() -> list:
-    """Window start, then total quantity (largest first, nulls last), then item."""
+    """Window start, then total quantity (largest first, nulls last), then item (a null
+    item first, as in any ascending Spark order)."""
     return [F.col("window_start").asc(), F.col("total_quantity").desc_nulls_last(),
             F.col("item").asc()]
 
@@ -143,7 +144,7 @@ DAILY_ITEM_TOTALS_SQL = f"""
 SELECT date_trunc('day', t) AS window_start, date_trunc('day', t) + INTERVAL 1 DAY AS window_end,
        item, sum(quantity)::BIGINT AS total_quantity
 FROM ({_TIMED_PURCHASES}) GROUP BY 1, 2, 3
-ORDER BY window_start, total_quantity DESC NULLS LAST, item"""
+ORDER BY window_start, total_quantity DESC NULLS LAST, item NULLS FIRST"""
 _HOURLY_WINDOWS = f"""
 SELECT date_trunc('hour', t) - INTERVAL (j) HOUR AS window_start,
        date_trunc('hour', t) - INTERVAL (j) HOUR + INTERVAL 24 HOUR AS window_end, item, quantity
@@ -151,7 +152,7 @@ FROM ({_TIMED_PURCHASES}), range(0, 24) r(j)"""
 SLIDING_ITEM_TOTALS_SQL = f"""
 SELECT window_start, window_end, item, sum(quantity)::BIGINT AS total_quantity
 FROM ({_HOURLY_WINDOWS}) GROUP BY 1, 2, 3
-ORDER BY window_start, total_quantity DESC NULLS LAST, item"""
+ORDER BY window_start, total_quantity DESC NULLS LAST, item NULLS FIRST"""
 
 
 def best_seller_sql(totals_sql: str) -> str:
