@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.decode import Decoded, decode_post_usage, decode_stocks
-from rillet.plans.common import read_or_empty, updated_result
+from rillet.plans.common import appended_result, read_or_empty, updated_result
 from rillet.session import run_folder, use_utc
+from rillet.sources.lines import read_line_feed
 from rillet.sources.tables import read_stream, read_table
 from rillet.streaming.run import start_foreach_batch
 
@@ -81,6 +82,13 @@ def stocks_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return decode_stocks(read_table(spark, folder, "stock_lines")).quarantine
 
 
+def custom_line_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The post usage lines streamed through the user-defined line feed
+    (:mod:`rillet.sources.lines`) and landed once each with their position in the feed."""
+    feed = read_line_feed(spark, f"{folder.rstrip('/')}/usage_lines.parquet")
+    return appended_result(spark, "custom_line_source", feed)
+
+
 # Reference SQL (DuckDB dialect) over the stored feeds.
 DECODED_USAGE_SQL = """
 SELECT line_id, f[1] AS post_type, TRY_CAST(f[2] AS INTEGER) AS post_count,

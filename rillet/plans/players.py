@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.joins import outer_stream_join
 from rillet.plans.common import appended_result
 from rillet.sources.tables import read_stream, read_table
 
@@ -86,6 +87,32 @@ def stream_stream(spark: SparkSession, folder: str) -> DataFrame:
     return appended_result(spark, "players_bands_stream_join", joined)
 
 
+def arrival_time(stream: DataFrame, name: str) -> DataFrame:
+    """Tag each row with the time it entered the stream, the event time of feeds whose rows
+    carry none. In a stream this is the micro-batch's timestamp, kept in the offset log, so
+    a retried batch sees the same times."""
+    return stream.withColumn(name, F.current_timestamp())
+
+
+def stream_outer(spark: SparkSession, folder: str, how: str = "full_outer",
+                 delay: str = "10 minutes", tolerance: str = "1 hour") -> DataFrame:
+    """Players and bands as two watermarked streams, outer-joined on the band id where the
+    two rows arrived within ``tolerance`` of each other.
+
+    Matched pairs are emitted as soon as both sides are seen. A row with no partner is
+    emitted, with nulls on the other side, once the watermark shows no partner can still
+    arrive; rows still waiting when the run ends stay in the join state and come out in a
+    later run, after newer files have moved the watermark.
+    """
+    p = arrival_time(player_side(read_stream(spark, folder, "players")), "player_arrived")
+    b = arrival_time(band_side(read_stream(spark, folder, "bands")), "band_arrived")
+    joined = outer_stream_join(p, b, p["band"] == b["band_id"], left_time="player_arrived",
+                               right_time="band_arrived", delay=delay, tolerance=tolerance,
+                               how=how)
+    return appended_result(spark, "players_bands_stream_outer",
+                           joined.select(*JOINED, "player_arrived", "band_arrived"))
+
+
 # Reference SQL (DuckDB dialect) over the stored feeds.
 _PLAYER_BAND_COLUMNS = ("p.id AS player_id, p.name AS player_name, b.id AS band_id, "
                         "b.name AS band_name, b.hometown, b.year")

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.numbers import integer_part
 from rillet.functions.sentiment import lexicon_score, sentiment_label
 from rillet.functions.text import code_points, hashtags, words
 from rillet.operators.ranking import top_k_per_group
 from rillet.operators.windows import sliding_aggregate, window_rows
-from rillet.plans.common import appended_result, complete_result, updated_result
+from rillet.plans.common import appended_result, complete_result, read_or_empty, updated_result
 from rillet.session import use_utc
 from rillet.sources.tables import read_stream, read_table
+from rillet.streaming.run import start_foreach_batch
+from rillet.streaming.sinks import batch_folder_writer
 
 EXPENSIVE_LENGTH = 10
 WORD_PRICE = 2
@@ -260,6 +264,26 @@ def processing_time_char_count(spark: SparkSession, folder: str) -> DataFrame:
     return complete_result(spark, "processing_time_char_count", stream)
 
 
+def text_file_words(spark: SparkSession, text_folder: str, out: str, checkpoint: str,
+                    processing_time: str = "1 second") -> StreamingQuery:
+    """Start a long-running stream over the text files appearing in ``text_folder``: each
+    line is split into words (:func:`rillet.functions.text.words`) and each micro-batch's
+    words land in their own folder ``out/batch_id=N``, one word per line. Returns the
+    running query; stop it when done. A retried batch replaces its own folder."""
+    text_lines = spark.readStream.text(text_folder)
+    batch_words = text_lines.select(F.explode(words("value")).alias("word"))
+    return start_foreach_batch(batch_words, batch_folder_writer(out, "text"),
+                               checkpoint=checkpoint, processing_time=processing_time,
+                               wait=False)
+
+
+def read_batch_words(spark: SparkSession, out: str) -> DataFrame:
+    """The words written by :func:`text_file_words`, with the id of the batch of each."""
+    return read_or_empty(spark, out, T.StructType([T.StructField("value", T.StringType())]),
+                         "text").select(F.col("batch_id").cast("bigint"),
+                                        F.col("value").alias("word"))
+
+
 # Reference SQL (DuckDB dialect) over the stored feeds.
 ENGLISH_POSTS_SQL = """
 SELECT post_id, created AT TIME ZONE 'UTC' AS created, user_name, followers, text
