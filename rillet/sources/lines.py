@@ -128,3 +128,14 @@ def read_line_feed(spark: SparkSession, path: str, column: str = "value",
     register(spark)
     return (spark.readStream.format(FORMAT).option("path", path).option("column", column)
             .option("suffix", suffix).load())
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a TCP socket as a stream of single-column ``value`` rows.
+
+    The connection is opened by the driver when the query starts, so the socket source
+    neither replays after a failure nor spreads over executors; keep it to trials and
+    demos, and land production feeds in files or a message topic first.
+    """
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .load())
