@@ -16,9 +16,15 @@ BATCH_KEY = "batch_key"
 
 def stage_batches(df: DataFrame, batch_time: Column, path: str) -> str:
     """Write ``df`` under ``path`` with one folder per batch (epoch seconds of
-    ``batch_time``); returns ``path``."""
+    ``batch_time``); returns ``path``.
+
+    The rows are rebalanced on the batch key rather than hash-partitioned: with adaptive
+    execution a batch that holds a large share of the rows is split over several write
+    tasks, and small batches are merged, so one hot hour neither stalls one task nor do
+    quiet hours scatter into tiny files.
+    """
     (df.withColumn(BATCH_KEY, F.unix_seconds(batch_time))
-     .repartition(BATCH_KEY).write.partitionBy(BATCH_KEY).parquet(path))
+     .hint("rebalance", BATCH_KEY).write.partitionBy(BATCH_KEY).parquet(path))
     return path
 
 
