@@ -87,13 +87,32 @@ def batch_first_name_counts(spark: SparkSession, folder: str) -> DataFrame:
             .count())
 
 
+def batch_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of the known salaries within each arrival minute: a whole-batch reduce, so a
+    minute with no salary gives no row (there is nothing to reduce)."""
+    use_utc(spark)
+    people = decoded(spark, folder).where(F.col("salary").isNotNull())
+    return (people.groupBy(F.date_trunc("minute", "arrived").alias("batch_minute"))
+            .agg(F.sum("salary").alias("total_salary")))
+
+
+def batch_salary_by_last_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of the known salaries per last name within each arrival minute: a reduce by key
+    that restarts every batch."""
+    use_utc(spark)
+    people = decoded(spark, folder).where(
+        F.col("last_name").isNotNull() & F.col("salary").isNotNull())
+    return (people.groupBy(F.date_trunc("minute", "arrived").alias("batch_minute"), "last_name")
+            .agg(F.sum("salary").alias("total_salary")))
+
+
 def json_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Decoded persons written as JSON lines, one folder per arrival minute
     (``batch_minute=...``). A rerun replaces the folders of the minutes it writes."""
     use_utc(spark)
     out = out or f"{run_folder(spark, 'people_json_batches')}/batches"
     people = decoded(spark, folder).withColumn("batch_minute", F.date_trunc("minute", "arrived"))
-    (people.drop("arrived").repartition("batch_minute").write.mode("overwrite")
+    (people.drop("arrived").hint("rebalance", "batch_minute").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_minute").json(out))
     schema = T.StructType([*PERSON.fields, T.StructField("line_id", T.LongType()),
                            T.StructField("batch_minute", T.TimestampType())])
@@ -135,6 +154,13 @@ FROM grid LEFT JOIN counts USING (m)"""
 FIRST_NAMES_PER_MINUTE_SQL = f"""
 SELECT date_trunc('minute', arrived) AS batch_minute, first_name, count(*) AS count
 FROM ({DECODED_PEOPLE_SQL}) WHERE first_name IS NOT NULL GROUP BY 1, 2"""
+SALARY_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', arrived) AS batch_minute, sum(salary)::BIGINT AS total_salary
+FROM ({DECODED_PEOPLE_SQL}) WHERE salary IS NOT NULL GROUP BY 1"""
+SALARY_PER_MINUTE_AND_LAST_NAME_SQL = f"""
+SELECT date_trunc('minute', arrived) AS batch_minute, last_name,
+       sum(salary)::BIGINT AS total_salary
+FROM ({DECODED_PEOPLE_SQL}) WHERE salary IS NOT NULL AND last_name IS NOT NULL GROUP BY 1, 2"""
 PEOPLE_WITH_BATCH_MINUTE_SQL = f"""
 SELECT line_id, id, first_name, middle_name, last_name, gender, birth_date, ssn, salary,
        date_trunc('minute', arrived) AS batch_minute

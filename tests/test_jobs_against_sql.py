@@ -38,6 +38,8 @@ CASES = [
     (people.high_income, people.HIGH_INCOME_PEOPLE_SQL),
     (people.batch_counts, people.LINES_PER_MINUTE_SQL),
     (people.batch_first_name_counts, people.FIRST_NAMES_PER_MINUTE_SQL),
+    (people.batch_salary_totals, people.SALARY_PER_MINUTE_SQL),
+    (people.batch_salary_by_last_name, people.SALARY_PER_MINUTE_AND_LAST_NAME_SQL),
     (people.json_batches, people.PEOPLE_WITH_BATCH_MINUTE_SQL),
     (feeds.usage_decode, feeds.DECODED_USAGE_SQL),
     (feeds.usage_running_average, feeds.USAGE_TOTALS_BY_TYPE_SQL),
