@@ -49,6 +49,36 @@ def decode_json(df: DataFrame, column: str, schema: T.StructType,
                                           for f in schema.fields])
 
 
+CORRUPT = "_corrupt_record"
+
+
+def infer_json_schema(df: DataFrame, column: str, folder: str,
+                      sampling_ratio: float = 1.0) -> T.StructType:
+    """The schema Spark's JSON reader infers from the JSON text in ``column``, nested
+    objects and arrays included; fields are sorted by name and a field seen with several
+    types takes the widest one.
+
+    The text is written once, one document per line, as a text table under ``folder``; the
+    reader then infers the schema with a distributed pass over it (over a ``sampling_ratio``
+    share of the lines when below 1), so no document passes through the driver. A raw line
+    break in JSON can only be whitespace between tokens, so line breaks are turned into
+    spaces first. Lines that are not JSON objects add nothing to the schema.
+    """
+    docs = df.select(F.regexp_replace(F.col(column), "[\r\n]", " ").alias("value"))
+    docs.where(F.col("value").isNotNull()).write.text(folder)
+    reader = df.sparkSession.read.option("samplingRatio", sampling_ratio)
+    inferred = reader.option("columnNameOfCorruptRecord", CORRUPT).json(folder).schema
+    return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
+
+
+def decode_json_inferred(df: DataFrame, column: str, folder: str,
+                         keep: list[str] | None = None,
+                         sampling_ratio: float = 1.0) -> DataFrame:
+    """As :func:`decode_json`, with the schema inferred from the text itself
+    (:func:`infer_json_schema`, staged under ``folder``)."""
+    return decode_json(df, column, infer_json_schema(df, column, folder, sampling_ratio), keep)
+
+
 def decode_json_like(df: DataFrame, column: str, like: DataFrame,
                      keep: list[str] | None = None) -> DataFrame:
     """As :func:`decode_json`, borrowing the schema of another (static) table."""

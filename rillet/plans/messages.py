@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import full_upper, utf8_text
-from rillet.operators.decode import decode_clicks, decode_json
+from rillet.operators.decode import decode_clicks, decode_json, decode_json_inferred
 from rillet.operators.rolling import mean_of_last
 from rillet.operators.state import live_rolling_average
 from rillet.plans.common import appended_result
@@ -49,6 +49,16 @@ def car_messages_decode(spark: SparkSession, folder: str) -> DataFrame:
                            cars_of(read_stream(spark, folder, "messages")))
 
 
+def car_messages_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'cars' topic parsed with a schema inferred from the JSON text itself: one row per
+    car message with its partition and offset, then one column per JSON field ever seen,
+    named as in the JSON and sorted by name. Text that is not a JSON object gives nulls."""
+    cars = (read_table(spark, folder, "messages").where(F.col("topic") == "cars")
+            .select("partition", "offset", utf8_text("value").alias("_text")))
+    staged = f"{run_folder(spark, 'car_messages_inferred_schema')}/json_text"
+    return decode_json_inferred(cars, "_text", staged, keep=["partition", "offset"])
+
+
 def clicks_of(messages: DataFrame):
     return decode_clicks(messages.where(F.col("topic") == "responses")
                          .select("topic", "partition", "offset", "value"))
