@@ -12,12 +12,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators.decode import Decoded, decode_post_usage, decode_stocks
 from rillet.plans.common import appended_result, read_or_empty, updated_result
 from rillet.session import run_folder, use_utc
 from rillet.sources.lines import read_line_feed
-from rillet.sources.tables import read_stream, read_table
+from rillet.sources.tables import read_csv_stream, read_stream, read_table, stage_text_files
 from rillet.streaming.run import start_foreach_batch
 
 
@@ -82,6 +83,26 @@ def stocks_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return decode_stocks(read_table(spark, folder, "stock_lines")).quarantine
 
 
+STOCK_CSV = T.StructType([T.StructField("company", T.StringType()),
+                          T.StructField("date", T.DateType()),
+                          T.StructField("value", T.DoubleType()),
+                          T.StructField("file_name", T.StringType())])
+
+
+def stock_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock lines written back as their headerless CSV files and read by a file stream
+    with the CSV reader (dates as ``MMM d yyyy``): every non-blank line once, with its file
+    name, company, date and price; a field that does not parse is null."""
+    use_utc(spark)
+    work = run_folder(spark, "stock_csv_files")
+    files = stage_text_files(read_table(spark, folder, "stock_lines"), "file_name", "value",
+                             f"{work}/files")
+    stream = read_csv_stream(spark, files, STOCK_CSV, date_format="MMM d yyyy")
+    return appended_result(spark, "stock_csv_files",
+                           stream.select("file_name", "company", "date", "value"),
+                           f"{work}/landed")
+
+
 def custom_line_source(spark: SparkSession, folder: str) -> DataFrame:
     """The post usage lines streamed through the user-defined line feed
     (:mod:`rillet.sources.lines`) and landed once each with their position in the feed."""
@@ -110,3 +131,7 @@ WHERE len(f) = 3 AND f[1] <> ''
   AND regexp_full_match(f[2], '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{4}')
   AND try_strptime(f[2], '%b %d %Y') IS NOT NULL
   AND regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"""
+STOCK_CSV_ROWS_SQL = """
+SELECT file_name, nullif(trim(f[1]), '') AS company,
+       try_strptime(trim(f[2]), '%b %d %Y')::DATE AS date, TRY_CAST(trim(f[3]) AS DOUBLE) AS value
+FROM (SELECT file_name, string_split(value, ',') AS f FROM stock_lines WHERE trim(value) <> '')"""

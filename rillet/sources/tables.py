@@ -8,6 +8,7 @@ name filter. Both readers apply the declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rillet.schemas import TABLES
 
@@ -25,3 +26,34 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
+
+
+def stage_text_files(lines: DataFrame, file_col: str, value_col: str, path: str) -> str:
+    """Write stored lines back out as text files under ``path``, one folder
+    ``<file_col>=<name>`` per source file; returns ``path``.
+
+    The rows are rebalanced on the file name, so a file holding a large share of the lines
+    is written by several tasks and small files are merged into few tasks.
+    """
+    (lines.select(file_col, value_col).hint("rebalance", file_col)
+     .write.partitionBy(file_col).text(path))
+    return path
+
+
+def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType,
+                    date_format: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over a folder of headerless CSV files read with ``schema``.
+
+    Spaces around fields are ignored and blank lines skipped. A field that does not parse as
+    its type is null; the rest of its line is kept, and a line with fewer fields than the
+    schema has nulls for the missing ones. Folders named ``<column>=<value>`` fill the
+    schema column of that name.
+    """
+    reader = (spark.readStream.schema(schema).option("header", False)
+              .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True))
+    if date_format:
+        reader = reader.option("dateFormat", date_format)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path)

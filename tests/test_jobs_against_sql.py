@@ -43,6 +43,7 @@ CASES = [
     (people.json_batches, people.PEOPLE_WITH_BATCH_MINUTE_SQL),
     (feeds.usage_decode, feeds.DECODED_USAGE_SQL),
     (feeds.usage_running_average, feeds.USAGE_TOTALS_BY_TYPE_SQL),
+    (feeds.stock_csv_files, feeds.STOCK_CSV_ROWS_SQL),
     (feeds.stocks_decode, feeds.DECODED_STOCKS_SQL),
     (colours.lines_decode, colours.DECODED_COLOURS_SQL),
     (colours.window_counts, colours.COLOUR_WINDOW_COUNTS_SQL),
