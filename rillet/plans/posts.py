@@ -8,6 +8,8 @@ is a post's text; "lines" jobs take every post with text, whatever its language.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -265,12 +267,23 @@ def processing_time_char_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_file_words(spark: SparkSession, text_folder: str, out: str, checkpoint: str,
-                    processing_time: str = "1 second") -> StreamingQuery:
+                    processing_time: str = "1 second", new_files_only: bool = True,
+                    since: datetime.datetime | None = None) -> StreamingQuery:
     """Start a long-running stream over the text files appearing in ``text_folder``: each
     line is split into words (:func:`rillet.functions.text.words`) and each micro-batch's
     words land in their own folder ``out/batch_id=N``, one word per line. Returns the
-    running query; stop it when done. A retried batch replaces its own folder."""
+    running query; stop it when done. A retried batch replaces its own folder.
+
+    With ``new_files_only`` the files already in the folder at the start are skipped: only
+    files modified from ``since`` (default: now) on are read. A query restarted from its
+    checkpoint should be given its first start as ``since``, so that files that arrived
+    while it was stopped are still read.
+    """
     text_lines = spark.readStream.text(text_folder)
+    if new_files_only:
+        started = since or datetime.datetime.now(datetime.timezone.utc)
+        modified = F.col("_metadata.file_modification_time")
+        text_lines = text_lines.where(modified >= F.lit(started))
     batch_words = text_lines.select(F.explode(words("value")).alias("word"))
     return start_foreach_batch(batch_words, batch_folder_writer(out, "text"),
                                checkpoint=checkpoint, processing_time=processing_time,
