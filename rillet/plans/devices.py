@@ -62,16 +62,26 @@ def running_sums(spark: SparkSession, folder: str) -> DataFrame:
                           ["device_id", "window_start"])
 
 
+def judged_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings in hourly arrival batches under a 1-day watermark: each row with
+    ``batch_hour``, ``watermark_in_force`` (the watermark left by the earlier batches) and
+    ``late`` (its event time is below that watermark, so a live query drops it); and the
+    per-batch watermark table."""
+    hourly = readings.withColumn("batch_hour", F.date_trunc("hour", "received"))
+    marks = batch_watermarks(hourly, "batch_hour", "event_time", DELAY_SECONDS)
+    judged = (hourly.join(marks.select("batch_hour", "watermark_in_force"), "batch_hour")
+              .withColumn("late", F.coalesce(F.col("event_time") < F.col("watermark_in_force"),
+                                             F.lit(False))))
+    return judged, marks
+
+
 def closed_sums_of(readings: DataFrame) -> DataFrame:
     """Buckets emitted under a 1-day watermark over hourly arrival batches: a reading below
     the watermark in force for its batch is dropped, and a bucket is emitted once the final
     watermark has passed its inclusive end."""
-    hourly = readings.withColumn("batch_hour", F.date_trunc("hour", "received"))
-    marks = batch_watermarks(hourly, "batch_hour", "event_time", DELAY_SECONDS)
+    judged, marks = judged_readings(readings)
     final = marks.agg(F.max("watermark").alias("final")).first()["final"]
-    kept = (hourly.join(marks.select("batch_hour", "watermark_in_force"), "batch_hour")
-            .where(F.col("watermark_in_force").isNull()
-                   | (F.col("event_time") >= F.col("watermark_in_force"))))
+    kept = judged.where(~F.col("late")).drop("late", "watermark_in_force")
     sums = bucket_sums(kept)
     if final is None:
         return sums.where(F.lit(False)).select(*BUCKET_COLUMNS)
@@ -84,6 +94,18 @@ def closed_sums(spark: SparkSession, folder: str) -> DataFrame:
     return closed_sums_of(valid_readings(spark, folder))
 
 
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings a 1-day watermark drops as too late: their event time is below the
+    watermark in force when their arrival-hour batch ran, so they never reach their bucket.
+    Each row keeps its reading, the watermark it missed and its bucket; repeated deliveries
+    are listed each time."""
+    judged, _ = judged_readings(valid_readings(spark, folder))
+    return (with_bucket(judged.where(F.col("late")))
+            .select("reading_id", "device_id", "event_time", "metric", "received",
+                    F.col("watermark_in_force").alias("watermark"), "window_start",
+                    (F.col("window_start") + F.lit(BUCKET_MS - 1)).alias("window_end")))
+
+
 def rollover_of(readings: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Rollover over stored readings: taking each device's rows by ``reading_id``, a row is
     kept unless an earlier row was in a later bucket; every kept bucket but the last open one
@@ -184,6 +206,18 @@ kept AS (
 SELECT device_id, window_start, window_start + 299999 AS window_end, sum(metric) AS sum
 FROM kept GROUP BY device_id, window_start
 HAVING (window_start + 299999) * 1000 < (SELECT epoch_us(max(watermark)) FROM marks)"""
+LATE_READINGS_SQL = f"""
+WITH rows AS (SELECT *, date_trunc('hour', received) AS batch_hour FROM ({_BUCKETED})),
+batches AS (SELECT batch_hour, max(event_time) AS max_event FROM rows GROUP BY batch_hour),
+marks AS (
+  SELECT batch_hour,
+    max(max_event) OVER (ORDER BY batch_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - INTERVAL 1 DAY AS wm_in_force
+  FROM batches)
+SELECT r.reading_id, r.device_id, r.event_time, r.metric, r.received, m.wm_in_force AS watermark,
+       r.window_start, r.window_start + 299999 AS window_end
+FROM rows r JOIN marks m USING (batch_hour)
+WHERE r.event_time < m.wm_in_force"""
 BUCKET_ROLLOVER_SQL = f"""
 WITH scanned AS (
   SELECT *, max(window_start) OVER (PARTITION BY device_id ORDER BY reading_id

@@ -52,6 +52,7 @@ CASES = [
     (devices.readings_decode, devices.VALID_READINGS_SQL),
     (devices.running_sums, devices.BUCKET_RUNNING_SUMS_SQL),
     (devices.closed_sums, devices.CLOSED_BUCKET_SUMS_SQL),
+    (devices.late_readings, devices.LATE_READINGS_SQL),
     (devices.rollover, devices.BUCKET_ROLLOVER_SQL),
     (devices.rollover_backfill, devices.BUCKET_ROLLOVER_SQL),
     (devices.closed_sums_keyed_store, devices.CLOSED_BUCKET_SUMS_SQL),
