@@ -19,7 +19,7 @@ from rillet.functions.numbers import integer_part
 from rillet.functions.sentiment import lexicon_score, sentiment_label
 from rillet.functions.text import code_points, hashtags, words
 from rillet.operators.ranking import top_k_per_group
-from rillet.operators.windows import sliding_aggregate, window_rows
+from rillet.operators.windows import sliding_aggregate, widen_panes, window_rows
 from rillet.plans.common import appended_result, complete_result, read_or_empty, updated_result
 from rillet.session import use_utc
 from rillet.sources.tables import read_stream, read_table
@@ -173,8 +173,7 @@ def hashtag_panes(posts: DataFrame) -> DataFrame:
 
 
 def widen_hashtags(panes: DataFrame) -> DataFrame:
-    return sliding_aggregate(panes, "pane", "60 seconds", HASHTAG_PANE, ["hashtag"],
-                             {"count": ("sum", F.col("count"))})
+    return widen_panes(panes, "pane", "60 seconds", HASHTAG_PANE, ["hashtag"], {"count": "sum"})
 
 
 def hashtag_window_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ranking import best_per_group
-from rillet.operators.windows import sliding_aggregate
+from rillet.operators.windows import widen_panes as widen
 from rillet.plans.common import appended_result, complete_result, updated_result
 from rillet.session import run_folder, use_utc
 from rillet.sources.replay import replay_stream, stage_batches
@@ -44,8 +44,7 @@ def hourly_item_panes(purchases: DataFrame) -> DataFrame:
 
 def widen_panes(panes: DataFrame, keys: list[str]) -> DataFrame:
     """Hour panes to 24-hour windows starting every hour."""
-    return sliding_aggregate(panes, "pane", "24 hours", "1 hour", keys,
-                             {"total_quantity": ("sum", F.col("total_quantity"))})
+    return widen(panes, "pane", "24 hours", "1 hour", keys, {"total_quantity": "sum"})
 
 
 def daily_leaderboard_run(spark: SparkSession, stream: DataFrame,
