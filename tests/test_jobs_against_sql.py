@@ -1,5 +1,6 @@
 """Every job with a reference SQL statement gives the same rows as DuckDB over the stored
-feeds at scale 0.01, streaming jobs included (they run to completion first)."""
+feeds at scale 0.01 and over the small copy with odd rows, streaming jobs included (they run
+to completion first)."""
 
 import pytest
 
@@ -96,13 +97,21 @@ def _id(case):
     return f"{job.__module__.rsplit('.', 1)[-1]}.{job.__name__}"
 
 
+# The scale 0.01 tables, and the small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf001", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("case", CASES, ids=_id)
-def test_same_rows_as_sql(spark, sf001, case):
+def test_same_rows_as_sql(spark, request, folder, case):
     job, sql = case
-    assert_same(job(spark, sf001), sf001, sql)
+    path = request.getfixturevalue(folder)
+    assert_same(job(spark, path), path, sql)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("case", ORDERED, ids=_id)
-def test_same_rows_in_order_as_sql(spark, sf001, case):
+def test_same_rows_in_order_as_sql(spark, request, folder, case):
     job, sql = case
-    assert_same(job(spark, sf001), sf001, sql, ordered=True)
+    path = request.getfixturevalue(folder)
+    assert_same(job(spark, path), path, sql, ordered=True)
