@@ -2,10 +2,12 @@
 state carried between runs through the checkpoint: watermarked window counts, the running
 average storage per post type and the rolling mean of the last three clicks."""
 
+import datetime as dt
+
 import pytest
 
 from rillet.operators.decode import decode_clicks, decode_post_usage
-from rillet.operators.state import live_rolling_average
+from rillet.operators.state import live_expiry, live_rollover, live_rolling_average
 from rillet.plans.colours import watermarked_window_counts
 from rillet.plans.feeds import usage_totals
 from rillet.streaming.run import start_foreach_batch
@@ -83,3 +85,47 @@ def test_no_mean_before_a_sessions_third_click(spark, tmp_path):
                        lambda s: live_rolling_average(decode_clicks(s).valid, 3))
     assert [(b, r["session_id"], r["avg_duration"]) for b, r in got] == [(1, "a", 200.0)]
 
+
+
+def _reading(rid, device, day, hh, mm, metric):
+    """A made-up reading one second past the minute, on 2024-05-``day``."""
+    return (device, rid, dt.datetime(2024, 5, day, hh, mm, 1), metric)
+
+
+READINGS = "device_id string, reading_id long, event_time timestamp, metric double"
+# Two made-up devices; readings of d1 straddle midnight.
+FOUR_BUCKETS = [_reading(1, "d1", 26, 23, 55, 10.0), _reading(2, "d1", 26, 23, 57, 20.0),
+                _reading(3, "d1", 27, 0, 1, 50.0), _reading(4, "d1", 27, 1, 11, 15.0),
+                _reading(5, "d2", 27, 1, 1, 30.0), _reading(6, "d2", 27, 1, 3, 40.0),
+                _reading(7, "d2", 27, 1, 8, 60.0), _reading(8, "d2", 27, 1, 13, 25.0)]
+
+
+def _bucket(day, hh, mm):
+    return int(dt.datetime(2024, 5, day, hh, mm, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+@pytest.mark.parametrize("cut", [8, 3, 6])
+def test_rollover_emits_a_bucket_when_a_later_one_opens(spark, tmp_path, cut):
+    batches = [FOUR_BUCKETS[:cut], FOUR_BUCKETS[cut:]] if cut < 8 else [FOUR_BUCKETS]
+    got = _run_batches(spark, tmp_path, READINGS, batches, live_rollover)
+    rows = sorted((r["device_id"], r["window_start"], r["window_end"] - r["window_start"], r["sum"])
+                  for _, r in got)
+    assert rows == [("d1", _bucket(26, 23, 55), 299_999, 30.0),
+                    ("d1", _bucket(27, 0, 0), 299_999, 50.0),
+                    ("d2", _bucket(27, 1, 0), 299_999, 70.0),
+                    ("d2", _bucket(27, 1, 5), 299_999, 60.0)]
+
+
+def test_expiry_emits_buckets_two_or_more_later(spark, tmp_path):
+    hour = dt.datetime(2024, 5, 27, 2)
+    # Made-up readings: d1's 22:55 bucket is far behind its latest one; d2 has only
+    # adjacent readings, so nothing of d2 is emitted.
+    rows = [(d, t, m, hour) for d, _, t, m in
+            [_reading(1, "d1", 26, 22, 55, 10.0), _reading(2, "d1", 26, 22, 57, 20.0),
+             _reading(3, "d1", 27, 0, 1, 50.0), _reading(4, "d2", 27, 1, 1, 30.0),
+             _reading(5, "d2", 27, 1, 3, 40.0)]]
+    got = _run_batches(spark, tmp_path,
+                       "device_id string, event_time timestamp, metric double, "
+                       "batch_hour timestamp", [rows], live_expiry)
+    assert [(r["device_id"], r["window_start"], r["sum"]) for _, r in got] == [
+        ("d1", _bucket(26, 22, 55), 30.0)]
