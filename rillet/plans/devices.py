@@ -80,12 +80,11 @@ def closed_sums_of(readings: DataFrame) -> DataFrame:
     the watermark in force for its batch is dropped, and a bucket is emitted once the final
     watermark has passed its inclusive end."""
     judged, marks = judged_readings(readings)
-    final = marks.agg(F.max("watermark").alias("final")).first()["final"]
+    # The final watermark as a scalar subquery: one value, computed inside the same query.
+    # With no readings it is null and no bucket is emitted.
+    final = marks.agg(F.max("watermark")).scalar()
     kept = judged.where(~F.col("late")).drop("late", "watermark_in_force")
-    sums = bucket_sums(kept)
-    if final is None:
-        return sums.where(F.lit(False)).select(*BUCKET_COLUMNS)
-    return (sums.where(F.col("window_end") * 1000 < F.unix_micros(F.lit(final)))
+    return (bucket_sums(kept).where(F.col("window_end") * 1000 < F.unix_micros(final))
             .select(*BUCKET_COLUMNS))
 
 
