@@ -54,11 +54,9 @@ def window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per colour and 2-second window, each window emitted once when the watermark
     passes its end; late lines are not counted."""
     judged, marks = judged_lines(spark, folder)
-    final = marks.agg(F.max("watermark").alias("final")).first()["final"]
-    if final is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, colour string, count bigint")
-    return (judged.where(~F.col("late") & (F.col("window_end") <= F.lit(final)))
+    # The final watermark as a scalar subquery; null with no lines, and then no window.
+    final = marks.agg(F.max("watermark")).scalar()
+    return (judged.where(~F.col("late") & (F.col("window_end") <= final))
             .groupBy("window_start", "window_end", "colour").count())
 
 
