@@ -10,7 +10,7 @@ from rillet.operators.decode import decode_clicks, decode_post_usage
 from rillet.operators.state import live_expiry, live_rollover, live_rolling_average
 from rillet.plans.colours import watermarked_window_counts
 from rillet.plans.feeds import usage_totals
-from rillet.streaming.run import start_foreach_batch
+from rillet.streaming.run import start_foreach_batch, start_query
 from rillet.streaming.sinks import batch_folder_writer
 
 
@@ -129,3 +129,22 @@ def test_expiry_emits_buckets_two_or_more_later(spark, tmp_path):
                        "batch_hour timestamp", [rows], live_expiry)
     assert [(r["device_id"], r["window_start"], r["sum"]) for _, r in got] == [
         ("d1", _bucket(26, 22, 55), 30.0)]
+
+
+def test_live_progress_reports_event_times_and_watermark(spark, tmp_path):
+    inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
+    progress = []
+    # Made-up colour events at 7 s, 8 s and 14 s, one batch each.
+    for sec, colour in [(7, "blue"), (8, "green"), (14, "blue")]:
+        spark.createDataFrame([(f"{sec * 1000},{colour}",)], "value string").coalesce(1) \
+            .write.mode("append").parquet(inbox)
+        stream = watermarked_window_counts(spark.readStream.schema("value string").parquet(inbox))
+        query = start_query(stream, checkpoint=ckpt, sink="noop")
+        progress.extend(p for p in query.recentProgress if p["numInputRows"] > 0)
+    times = [(p["eventTime"]["min"], p["eventTime"]["max"]) for p in progress]
+    assert times == [("1970-01-01T00:00:07.000Z", "1970-01-01T00:00:07.000Z"),
+                     ("1970-01-01T00:00:08.000Z", "1970-01-01T00:00:08.000Z"),
+                     ("1970-01-01T00:00:14.000Z", "1970-01-01T00:00:14.000Z")]
+    # The watermark in force for each batch is the largest earlier event time minus 2 s.
+    assert [p["eventTime"]["watermark"] for p in progress] == [
+        "1970-01-01T00:00:00.000Z", "1970-01-01T00:00:05.000Z", "1970-01-01T00:00:06.000Z"]
