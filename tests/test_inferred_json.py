@@ -4,6 +4,7 @@ values are those Python's json module reads from it."""
 
 import json
 
+import pytest
 from pyspark.sql import types as T
 
 from rillet.operators.decode import decode_json_inferred
@@ -71,3 +72,12 @@ def test_car_topic_keeps_every_message(spark, sf001):
     assert got.count() == cars.count()
     declared = messages.cars_of(cars).select("partition", "offset", "name")
     assert got.select("partition", "offset", "Name").exceptAll(declared).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "not json"), (2, ""), (3, "[1, 2]")]])
+def test_text_without_objects_keeps_every_row(spark, tmp_path, rows):
+    # Made-up text with no JSON object in it.
+    df = spark.createDataFrame(rows, "id long, text string")
+    got = decode_json_inferred(df, "text", str(tmp_path / "docs"), keep=["id"])
+    assert got.columns == ["id"]
+    assert sorted(r["id"] for r in got.collect()) == [r[0] for r in rows]
