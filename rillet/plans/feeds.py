@@ -18,7 +18,8 @@ from rillet.operators.decode import Decoded, decode_post_usage, decode_stocks
 from rillet.plans.common import appended_result, read_or_empty, updated_result
 from rillet.session import run_folder, use_utc
 from rillet.sources.lines import read_line_feed
-from rillet.sources.tables import read_csv_stream, read_stream, read_table, stage_text_files
+from rillet.sources.tables import (feed_path, read_csv_stream, read_stream, read_table,
+                                  stage_text_files)
 from rillet.streaming.run import start_foreach_batch
 
 
@@ -106,7 +107,7 @@ def stock_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def custom_line_source(spark: SparkSession, folder: str) -> DataFrame:
     """The post usage lines streamed through the user-defined line feed
     (:mod:`rillet.sources.lines`) and landed once each with their position in the feed."""
-    feed = read_line_feed(spark, f"{folder.rstrip('/')}/usage_lines.parquet")
+    feed = read_line_feed(spark, feed_path(spark, folder, "usage_lines")[0])
     return appended_result(spark, "custom_line_source", feed)
 
 

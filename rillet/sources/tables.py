@@ -1,8 +1,10 @@
 """Read the stored feeds as tables or as streams.
 
-Each feed is one Parquet file ``<name>.parquet`` inside a folder of feeds. A stream over a
-folder would pick up every file in it, so the stream is narrowed to one feed with a file
-name filter. Both readers apply the declared schema.
+A feed ``name`` inside a folder of feeds is either one Parquet file ``<name>.parquet`` or a
+directory of Parquet part files, ``<name>.parquet/`` or ``<name>/``, which is how a large
+feed is stored. A directory is streamed as it is, and files added to it later extend the
+stream. Spark streams only directories, so a single-file feed is streamed from its folder
+narrowed to that file by a file-name filter. Both readers apply the declared schema.
 """
 
 from __future__ import annotations
@@ -13,19 +15,36 @@ from pyspark.sql import types as T
 from rillet.schemas import TABLES
 
 
+def feed_path(spark: SparkSession, folder: str, name: str) -> tuple[str, bool]:
+    """Where the feed ``name`` under ``folder`` is stored, and whether that is a directory:
+    ``<name>.parquet`` (a file or a directory) if it exists, else the directory ``<name>``.
+    Asks the folder's Hadoop file system, so any storage Spark reads works."""
+    sc = spark.sparkContext
+    base = folder.rstrip("/")
+    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
+        path = sc._jvm.org.apache.hadoop.fs.Path(candidate)
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            return candidate, fs.getFileStatus(path).isDirectory()
+    return f"{base}/{name}.parquet", False
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The feed ``name`` under ``folder`` as a static table."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path, _ = feed_path(spark, folder, name)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed ``name`` under ``folder`` as a stream of appended rows."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path, is_directory = feed_path(spark, folder, name)
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    if is_directory:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
 def stage_text_files(lines: DataFrame, file_col: str, value_col: str, path: str) -> str:
