@@ -9,6 +9,7 @@ same on tables and on streams.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,16 +59,23 @@ def infer_json_schema(df: DataFrame, column: str, folder: str,
     objects and arrays included; fields are sorted by name and a field seen with several
     types takes the widest one.
 
-    The text is written once, one document per line, as a text table under ``folder``; the
-    reader then infers the schema with a distributed pass over it (over a ``sampling_ratio``
-    share of the lines when below 1), so no document passes through the driver. A raw line
-    break in JSON can only be whitespace between tokens, so line breaks are turned into
-    spaces first. Lines that are not JSON objects add nothing to the schema.
+    The text is written once, one document per line, as a text table in a new subfolder of
+    ``folder``; the reader then infers the schema with a distributed pass over it (over a
+    ``sampling_ratio`` share of the lines when below 1), so no document passes through the
+    driver. Inference is finished when this returns, so the subfolder is removed again. A
+    raw line break in JSON can only be whitespace between tokens, so line breaks are turned
+    into spaces first. Lines that are not JSON objects add nothing to the schema.
     """
+    spark = df.sparkSession
+    staged = f"{folder.rstrip('/')}/json-text-{uuid.uuid4().hex[:12]}"
     docs = df.select(F.regexp_replace(F.col(column), "[\r\n]", " ").alias("value"))
-    docs.where(F.col("value").isNotNull()).write.text(folder)
-    reader = df.sparkSession.read.option("samplingRatio", sampling_ratio)
-    inferred = reader.option("columnNameOfCorruptRecord", CORRUPT).json(folder).schema
+    docs.where(F.col("value").isNotNull()).write.text(staged)
+    try:
+        reader = spark.read.option("samplingRatio", sampling_ratio)
+        inferred = reader.option("columnNameOfCorruptRecord", CORRUPT).json(staged).schema
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
 
 

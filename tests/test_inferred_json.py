@@ -81,3 +81,9 @@ def test_text_without_objects_keeps_every_row(spark, tmp_path, rows):
     got = decode_json_inferred(df, "text", str(tmp_path / "docs"), keep=["id"])
     assert got.columns == ["id"]
     assert sorted(r["id"] for r in got.collect()) == [r[0] for r in rows]
+
+
+def test_staged_text_is_removed_after_inference(spark, tmp_path):
+    df = spark.createDataFrame(DOCS, "id long, text string")
+    decode_json_inferred(df, "text", str(tmp_path / "docs"), keep=["id"])
+    assert list((tmp_path / "docs").iterdir()) == []
