@@ -66,19 +66,24 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word in order, and for each text the number of words before it.
-
-    The second array ends with the number of all words.
-    """
+def word_places(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each word of the texts begins."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+        return np.zeros(0, np.int64)
     blank = IS_BLANK[data]
     begins = ~blank
     begins[1:] &= blank[:-1]
     heads = starts[:-1][starts[:-1] < starts[1:]]
     begins[heads] = ~blank[heads]
-    at = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word in order, and for each text the number of words before it.
+
+    The second array ends with the number of all words.
+    """
+    at = word_places(data, starts)
     before = np.searchsorted(at, starts)
     if not len(at):
         return np.zeros(0, np.uint64), before

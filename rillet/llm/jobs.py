@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (credentials, exact_copies, leaks, licences, mixing, near_copies,
-                        page_text, quality)
+from rillet.llm import (credentials, exact_copies, language_model, leaks, licences, mixing,
+                        near_copies, page_text, quality)
 from rillet.llm.texts import read
 
 
@@ -71,3 +71,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (documents.select("doc_id", held_out.alias("held_out"),
                              quality.quality_score(spark, F.col("text"), weights).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability, learned from nine tenths of the documents."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    return language_model.score_texts(documents.withColumn("held_out", held_out))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import stored, connected_components
+from rillet.llm.dealing import deal, unpack
 from rillet.llm.hashing import mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -35,8 +36,6 @@ BITMAP_BITS = 1024
 TILE_SETS = 2_000
 #: Keys of up to this many sets are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
-#: Hashes a task gathers before it deals them out to the partitions.
-DEALT_AT_ONCE = 4_000_000
 
 
 def _key(shingles: np.ndarray) -> np.int64:
@@ -61,56 +60,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield from shingle_sets(batch.column("text"), SHINGLE_WORDS)
 
 
-def _dealt(columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """Rows of equal-length columns packed by the part of the hash range their first falls in."""
-    order = np.argsort(columns[0])
-    columns = [c[order] for c in columns]
-    wide = columns[0].dtype.itemsize * 8
-    part = (columns[0] >> np.array(wide - 32, columns[0].dtype)).astype(np.uint64) * np.uint64(parts)
-    part = (part >> np.uint64(32)).astype(np.int64)
-    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-    packed = [[x.tobytes() for x in np.split(c, cuts[1:])] for c in columns]
-    return pa.RecordBatch.from_pydict({"part": pa.array(part[cuts]), **{
-        f"c{i}": pa.array(p, pa.binary()) for i, p in enumerate(packed)}})
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], kinds: list) -> list[np.ndarray]:
-    """What :func:`_dealt` packed for one partition, as whole columns."""
-    found = [b for b in batches if b.num_rows]
-    return [np.frombuffer(b"".join(x for b in found for x in b.column(f"c{i}").to_pylist()), kind)
-            for i, kind in enumerate(kinds)]
-
-
-def _deal(frame: DataFrame, function, n_columns: int) -> DataFrame:
-    parts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "part long, " + ", ".join(f"c{i} binary" for i in range(n_columns))
-    return frame.mapInArrow(function(parts * 4), schema).repartition(parts, "part")
-
-
 def common_shingles(texts: DataFrame) -> np.ndarray:
     """The last 32 bits of the hashes of common shingles, sorted; counted over all texts."""
     least = max(COMMON_LEAST, int(texts.count() * COMMON_SHARE))
 
-    def deal(parts: int):
-        def run(batches):
-            held, n = [], 0
-            for shingles in _sets(batches):
-                held.append(shingles.astype(np.uint32))
-                n += len(shingles)
-                if n >= DEALT_AT_ONCE:
-                    yield _dealt([np.concatenate(held)], parts)
-                    held, n = [], 0
-            if n:
-                yield _dealt([np.concatenate(held)], parts)
-        return run
+    def hashes(batches):
+        return ((shingles.astype(np.uint32),) for shingles in _sets(batches))
 
     def count(batches):
-        hashes = np.sort(_gathered(batches, [np.uint32])[0])
-        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else hashes
-        often = np.diff(np.r_[starts, len(hashes)]) > least
-        yield pa.RecordBatch.from_pydict({"low": pa.array(hashes[starts[often]].astype(np.int64))})
+        found = np.sort(unpack(batches, [np.uint32])[0])
+        starts = np.flatnonzero(np.concatenate([found[:1] == found[:1], found[1:] != found[:-1]]))
+        often = np.diff(np.append(starts, len(found))) > least
+        yield pa.RecordBatch.from_pydict({"low": pa.array(found[starts[often]].astype(np.int64))})
 
-    found = _deal(texts, deal, 1).mapInArrow(count, "low long").toArrow()
+    found = deal(texts, hashes, 1).mapInArrow(count, "low long").toArrow()
     return np.sort(found.column("low").to_numpy().astype(np.uint32))
 
 
@@ -122,26 +85,17 @@ def _meetings(texts: DataFrame, common: np.ndarray) -> DataFrame:
     """
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
-    def deal(parts: int):
-        def run(batches):
-            held, n = [], 0
-            for shingles in _sets(batches):
-                if not len(shingles):
-                    continue
+    def prefixes(batches):
+        for shingles in _sets(batches):
+            if len(shingles):
                 last = _is_common(shingles, shared.value)
-                first = np.concatenate([shingles[~last], shingles[last]])[:_prefix_length(len(shingles))]
-                held.append((first, np.full(len(first), _key(shingles)),
-                             np.full(len(first), len(shingles), np.int32)))
-                n += len(first)
-                if n >= DEALT_AT_ONCE:
-                    yield _dealt([np.concatenate(c) for c in zip(*held)], parts)
-                    held, n = [], 0
-            if n:
-                yield _dealt([np.concatenate(c) for c in zip(*held)], parts)
-        return run
+                ordered = np.concatenate([shingles[~last], shingles[last]])
+                first = ordered[:_prefix_length(len(shingles))]
+                yield (first, np.full(len(first), _key(shingles)),
+                       np.full(len(first), len(shingles), np.int32))
 
     def meet(batches):
-        shingles, keys, sizes = _gathered(batches, [np.uint64, np.int64, np.int32])
+        shingles, keys, sizes = unpack(batches, [np.uint64, np.int64, np.int32])
         order = np.lexsort((keys, shingles))
         shingles, keys, sizes = shingles[order], keys[order], sizes[order].astype(np.int64)
         fresh = np.r_[True, (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])][:len(keys)]
@@ -161,7 +115,7 @@ def _meetings(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 "common": pa.array(is_common[pair])})
             step += 1
 
-    return _deal(texts, deal, 3).mapInArrow(meet, "a long, b long, common boolean").distinct()
+    return deal(texts, prefixes, 3).mapInArrow(meet, "a long, b long, common boolean").distinct()
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
