@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^-?[0-9]+$"
-DIGITS = r"^[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-WHOLE_OR_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+WHOLE_OR_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

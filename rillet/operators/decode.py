@@ -41,11 +41,15 @@ def decode_json(df: DataFrame, column: str, schema: T.StructType,
                 keep: list[str] | None = None, rename: dict[str, str] | None = None) -> DataFrame:
     """Parse JSON text in ``column`` with a declared schema and flatten it.
 
-    Absent fields are null; text that is not a JSON object gives all fields null.
+    Absent fields are null; text that is not one complete JSON object, and nothing else, gives all
+    fields null.
     ``keep`` columns are carried in front; ``rename`` maps JSON names to output names.
     """
     rename = rename or {}
-    parsed = df.select(*(keep or []), F.from_json(F.col(column), schema).alias("_r"))
+    # Read as a list, which must have one member: text after the object then breaks the list.
+    listed = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), T.ArrayType(schema))
+    parsed = (df.select(*(keep or []), listed.alias("_l"))
+              .select(*(keep or []), F.when(F.size("_l") == 1, F.get("_l", F.lit(0))).alias("_r")))
     return parsed.select(*(keep or []), *[F.col(f"_r.{f.name}").alias(rename.get(f.name, f.name))
                                           for f in schema.fields])
 
@@ -111,14 +115,14 @@ def decode_people(lines: DataFrame, value: str = "value") -> DataFrame:
         F.get(f, 2).alias("middle_name"),
         F.get(f, 3).alias("last_name"),
         F.get(f, 4).alias("gender"),
-        F.when(birth.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.when(birth.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                F.try_to_date(birth, "yyyy-MM-dd")).alias("birth_date"),
         F.get(f, 6).alias("ssn"),
         numbers.parse_int(F.get(f, 7)).alias("salary"),
     )
 
 
-MONTH_DAY_YEAR = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{4}$"
+MONTH_DAY_YEAR = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{4}\z"
 
 
 def decode_stocks(lines: DataFrame, value: str = "value") -> Decoded:

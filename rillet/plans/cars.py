@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.text import full_upper
-from rillet.plans.common import complete_result, read_or_empty
+from rillet.plans.common import complete_result, delivered, read_or_empty
 from rillet.schemas import CARS
 from rillet.session import run_folder
 from rillet.sources.tables import read_stream, read_table
@@ -109,7 +109,7 @@ def row_writer(spark: SparkSession, folder: str) -> DataFrame:
                            T.StructField("name", T.StringType()),
                            T.StructField("horsepower", T.LongType()),
                            T.StructField("epoch", T.LongType())])
-    written = read_or_empty(spark, store, schema, "json")
+    written = delivered(spark, store, schema, read_table(spark, folder, "cars"))
     newest = F.max_by(F.col("horsepower"), F.struct("epoch", "car_id"))
     return written.groupBy("name").agg(newest.alias("horsepower"))
 
@@ -129,7 +129,7 @@ def partition_push(spark: SparkSession, folder: str) -> DataFrame:
                            T.StructField("name", T.StringType()),
                            T.StructField("horsepower", T.LongType()),
                            T.StructField("origin", T.StringType())])
-    return read_or_empty(spark, inbox, schema, "json").select(*fields)
+    return delivered(spark, inbox, schema, read_table(spark, folder, "cars")).select(*fields)
 
 
 def _topic_messages(spark: SparkSession, job: str, rows: DataFrame,

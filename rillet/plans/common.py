@@ -42,6 +42,14 @@ def appended_result(spark: SparkSession, job: str, stream: DataFrame,
     return read_or_empty(spark, path, stream.schema)
 
 
+def delivered(spark: SparkSession, path: str, schema: T.StructType, sent: DataFrame) -> DataFrame:
+    """The JSON records that executors delivered to ``path``. Nothing there is an error unless
+    nothing was ``sent``: it means that the executors wrote where others cannot read."""
+    if sent.isEmpty():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when nothing was written."""

@@ -107,8 +107,9 @@ def stock_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def custom_line_source(spark: SparkSession, folder: str) -> DataFrame:
     """The post usage lines streamed through the user-defined line feed
     (:mod:`rillet.sources.lines`) and landed once each with their position in the feed."""
-    feed = read_line_feed(spark, feed_path(spark, folder, "usage_lines")[0])
-    return appended_result(spark, "custom_line_source", feed)
+    work = run_folder(spark, "custom_line_source")
+    feed = read_line_feed(spark, feed_path(spark, folder, "usage_lines")[0], f"{work}/found")
+    return appended_result(spark, "custom_line_source", feed, f"{work}/landed")
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.

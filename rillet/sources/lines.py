@@ -2,8 +2,9 @@
 
 ``LineFeed`` is a Python data source (``spark.readStream.format("line_feed")``) over a folder
 of Parquet files (or a single file) that each hold a column of text lines. Its offset is the number of row
-groups handed out so far, counting files in order of (modification time, path): new files
-extend the feed, and a restarted query resumes from the offset in its checkpoint. Each row
+groups handed out so far, counting files in the order in which they were found. That order is
+kept in a log folder, so new files extend the feed whatever their age, and a restarted query
+resumes from the offset in its checkpoint. Each row
 group of a batch is one input partition, read on an executor with Arrow, so a batch spreads
 over as many tasks as it has row groups and no line passes through the driver.
 
@@ -17,6 +18,7 @@ groups plus its index in its own), and ``value``, the line.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +47,36 @@ class LineFeedReader(DataSourceStreamReader):
         self.root = options["path"].rstrip("/")
         self.column = options.get("column", "value")
         self.suffix = options.get("suffix", ".parquet")
+        self.log = options["log"].rstrip("/")
         self._groups: list[tuple[str, int, int]] = []
         self._known: set[str] = set()
         self._next_offset = 0
+        self._entries = 0
+
+    def _add(self, path: str, row_counts: list[int]) -> None:
+        self._known.add(path)
+        for group, n in enumerate(row_counts):
+            self._groups.append((path, group, self._next_offset))
+            self._next_offset += n
 
     def _discover(self) -> None:
-        """Append the row groups of files not seen before, in feed order."""
+        """Append the row groups of files not seen before; the log has those of earlier runs.
+
+        The files found together are one entry of the log, oldest first. An entry is written
+        under another name and then renamed, so it is whole or absent.
+        """
         import pyarrow.parquet as pq
         from pyarrow import fs
 
+        logs, log = _filesystem(self.log)
+        logs.create_dir(log, recursive=True)
+        entries = sorted(i.path for i in logs.get_file_info(fs.FileSelector(log))
+                         if i.base_name.endswith(".json"))
+        for entry in entries[self._entries:]:
+            with logs.open_input_file(entry) as handle:
+                for path, row_counts in json.loads(handle.read()):
+                    self._add(path, row_counts)
+        self._entries = len(entries)
         filesystem, base = _filesystem(self.root)
         top = filesystem.get_file_info(base)
         infos = ([top] if top.type == fs.FileType.File
@@ -63,13 +86,19 @@ class LineFeedReader(DataSourceStreamReader):
                         and not i.base_name.startswith(("_", "."))
                         and i.path not in self._known),
                        key=lambda i: (i.mtime_ns, i.path))
+        found = []
         for info in fresh:
             with filesystem.open_input_file(info.path) as handle:
                 meta = pq.ParquetFile(handle).metadata
-            self._known.add(info.path)
-            for group in range(meta.num_row_groups):
-                self._groups.append((info.path, group, self._next_offset))
-                self._next_offset += meta.row_group(group).num_rows
+            found.append((info.path, [meta.row_group(g).num_rows for g in range(meta.num_row_groups)]))
+        if found:
+            entry = f"{log}/{self._entries:012d}.json"
+            with logs.open_output_stream(f"{entry}.part") as handle:
+                handle.write(json.dumps(found).encode("utf-8"))
+            logs.move(f"{entry}.part", entry)
+            self._entries += 1
+            for path, row_counts in found:
+                self._add(path, row_counts)
 
     def initialOffset(self) -> dict:
         return {"groups": 0}
@@ -122,11 +151,12 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LineFeed)
 
 
-def read_line_feed(spark: SparkSession, path: str, column: str = "value",
+def read_line_feed(spark: SparkSession, path: str, log: str, column: str = "value",
                    suffix: str = ".parquet") -> DataFrame:
-    """The line feed under ``path`` as a stream of (offset, value)."""
+    """The line feed under ``path`` as a stream of (offset, value). ``log`` is a shared folder of
+    this query alone, like its checkpoint, and must be given again when it restarts."""
     register(spark)
-    return (spark.readStream.format(FORMAT).option("path", path).option("column", column)
+    return (spark.readStream.format(FORMAT).option("path", path).option("log", log).option("column", column)
             .option("suffix", suffix).load())
 
 

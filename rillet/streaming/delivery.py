@@ -8,17 +8,17 @@
 * :func:`push_partitions` sends each partition of a batch to a receiver through one client
   per partition, always closed.
 
-The folder-backed store and receiver write with plain file calls, so their folder must be
-mounted on every executor; other stores plug in through the client factory.
+The folder-backed store and receiver write to the file system that their folder's URI names,
+which every executor must reach; other stores plug in through the client factory.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
@@ -56,20 +56,22 @@ class FolderStore:
     """
 
     def __init__(self, folder: str, partition_id: int, epoch_id: int):
-        self.final = os.path.join(folder, f"epoch={epoch_id}", f"part-{partition_id:05d}.json")
-        os.makedirs(os.path.dirname(self.final), exist_ok=True)
-        self.tmp = f"{self.final}.{uuid.uuid4().hex}.tmp"
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.files, base = fs.FileSystem.from_uri(folder)
+        inside = f"{base}/epoch={epoch_id}"
+        self.files.create_dir(inside, recursive=True)
+        self.final = f"{inside}/part-{partition_id:05d}.json"
+        self.tmp = f"{inside}/_part-{partition_id:05d}.{uuid.uuid4().hex}"
+        self.handle = self.files.open_output_stream(self.tmp)
 
     def put(self, record: dict) -> None:
-        self.handle.write(json.dumps(record, ensure_ascii=False) + "\n")
+        self.handle.write((json.dumps(record, ensure_ascii=False) + "\n").encode("utf-8"))
 
     def close(self, error: BaseException | None) -> None:
         self.handle.close()
         if error is None:
-            os.replace(self.tmp, self.final)
+            self.files.move(self.tmp, self.final)
         else:
-            os.remove(self.tmp)
+            self.files.delete_file(self.tmp)
 
 
 class RowWriter:
@@ -99,7 +101,7 @@ class FolderReceiver:
     """A receiver that keeps what it is sent as one JSON-lines file per batch and partition."""
 
     def __init__(self, folder: str, batch_id: int, partition_id: int):
-        self.store = FolderStore(os.path.join(folder, f"batch={batch_id}"), partition_id, 0)
+        self.store = FolderStore(f"{folder}/batch={batch_id}", partition_id, 0)
 
     def send(self, record: dict) -> None:
         self.store.put(record)

@@ -98,7 +98,7 @@ class RelationalTable:
     """Append each batch to a SQL table, one partition per batch id.
 
     The table is created on first use at ``location``. A batch written again replaces its own
-    partition (dynamic partition overwrite), so retries leave no copies. Readers see the
+    partition and no other, so retries leave no copies and earlier batches stay. Readers see the
     table's rows without the batch column.
     """
 
@@ -110,8 +110,9 @@ class RelationalTable:
         if not self.spark.catalog.tableExists(self.name):
             (rows.limit(0).write.format("parquet").partitionBy(EPOCH)
              .option("path", self.location).saveAsTable(self.name))
-        (rows.select(*self.spark.table(self.name).columns).write
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name, overwrite=True))
+        columns = [c for c in self.spark.table(self.name).columns if c != EPOCH]
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({EPOCH} = {int(batch_id)}) "
+                       "SELECT * FROM {rows}", rows=rows.select(*columns))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop(EPOCH)

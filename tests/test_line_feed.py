@@ -3,7 +3,6 @@ a restarted query continues after the last line it committed."""
 
 import os
 import tempfile
-import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,10 +27,11 @@ def test_restart_continues_after_committed_lines(spark):
     # line, an empty line and a line with an inner newline among them.
     first = ["alpha", "beta", None]
     second = ["", "gamma\ndelta", "épsilon"]
-    for name, lines in [("a.parquet", first), ("b.parquet", second)]:
+    # The file that arrives second carries the older time.
+    for name, lines, changed in [("a.parquet", first, 2_000_000_000), ("b.parquet", second, 1_000_000_000)]:
         pq.write_table(pa.table({"value": pa.array(lines, pa.string())}),
                        os.path.join(inbox, name), row_group_size=2)
-        time.sleep(0.01)
-        start_query(read_line_feed(spark, inbox), checkpoint=checkpoint, path=out)
+        os.utime(os.path.join(inbox, name), (changed, changed))
+        start_query(read_line_feed(spark, inbox, f"{root}/found"), checkpoint=checkpoint, path=out)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == list(enumerate(first + second))

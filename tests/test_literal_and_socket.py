@@ -8,8 +8,8 @@ from rillet.sources.lines import read_socket_lines
 
 def test_literal_rows_take_the_car_schema(spark):
     # Made-up cars, one with every optional field missing.
-    rows = [(1, "falcon", 18.0, 8, 307.0, 130, 3504, 12.0, "1970-01-01", "USA"),
-            (2, "corolla", None, None, None, None, None, None, None, None)]
+    rows = [(1, "marlin", 21.5, 6, 198.0, 97, 2930, 15.5, "1974-01-01", "Europe"),
+            (2, "heron", None, None, None, None, None, None, None, None)]
     got = cars.from_literal_rows(spark, rows)
     assert got.schema == CARS
     assert [tuple(r) for r in got.orderBy("car_id").collect()] == rows

@@ -27,17 +27,14 @@ def _run_batches(spark, tmp_path, schema, batches, build, mode="append"):
 
 
 # Made-up colour events as (second, colour), one bracket per batch; the windows and the
-# watermark delay are both 2 seconds.
+# watermark delay are both 2 seconds. Expected: (window start, colour, count).
 SEQUENCES = [
-    ([[(7, "blue")], [(8, "green")], [(14, "blue")], [(9, "red")], [(15, "red"), (8, "blue")],
-      [(13, "green")], [(21, "green")], [(4, "purple")], [(17, "green")]],
-     [(6, "blue"), (8, "green"), (12, "green"), (14, "blue"), (14, "red")]),
-    ([[(5, "red"), (5, "green"), (4, "blue")],
-      [(1, "yellow"), (2, "cyan"), (3, "magenta"), (5, "black")], [(10, "pink")]],
-     [(2, "cyan"), (2, "magenta"), (4, "black"), (4, "blue"), (4, "green"), (4, "red")]),
-    ([[(9, "blue")], [(2, "green"), (1, "blue"), (8, "red")], [(5, "red"), (18, "blue")],
-      [(2, "green")], [(30, "purple"), (10, "green")]],
-     [(8, "blue"), (8, "red"), (18, "blue")]),
+    # Each later event closes the windows that end 2 s before it; the event at 5 s is late.
+    ([[(3, "amber")], [(4, "teal")], [(11, "amber")], [(5, "rust")], [(20, "teal")]],
+     [(2, "amber", 1), (4, "teal", 1), (10, "amber", 1)]),
+    # At a watermark of 5 s the window up to 4 s is gone and the one up to 6 s still open.
+    ([[(6, "amber"), (6, "teal"), (7, "amber")], [(3, "rust"), (5, "jade")], [(15, "coral")]],
+     [(4, "jade", 1), (6, "amber", 2), (6, "teal", 1)]),
 ]
 
 
@@ -47,26 +44,24 @@ def test_watermarked_windows_emit_closed_windows_once(spark, tmp_path, batches,
     got = _run_batches(spark, tmp_path, "value string", lines, watermarked_window_counts)
     rows = sorted((int(r["window_start"].timestamp()), r["colour"], r["count"])
                   for _, r in got)
-    assert rows == sorted((sec, colour, 1) for sec, colour in emitted)
+    assert rows == emitted
 
 
 def test_running_average_storage_emits_touched_types(spark, tmp_path):
     # Made-up usage lines: type, count and storage in bytes.
-    batches = [[("text,3,3000",), ("text,4,5000",), ("video,1,500000",), ("audio,3,60000",)],
-               [("text,1,2500",)]]
+    batches = [[("poll,2,900",), ("story,4,1000",), ("poll,1,300",)], [("poll,3,1800",)]]
     got = _run_batches(spark, tmp_path, "value string", batches,
                        lambda s: usage_totals(decode_post_usage(s).valid), mode="update")
     by_batch = {}
     for batch_id, r in got:
         by_batch.setdefault(batch_id, {})[r["post_type"]] = r["average_storage"]
-    assert by_batch[0] == pytest.approx({"text": 8000 / 7, "video": 500000.0, "audio": 20000.0})
-    assert by_batch[1] == {"text": 1312.5}
+    assert by_batch == {0: {"poll": 400.0, "story": 250.0}, 1: {"poll": 500.0}}
 
 
 def test_rolling_mean_of_last_three_spans_batches(spark, tmp_path):
     # Made-up click durations of one session, in two batches.
-    first = [1186, 615, 1497, 542, 720]
-    second = [768, 583, 485, 469, 566, 486]
+    first = [300, 600, 900, 1200]
+    second = [150, 450]
     offsets = iter(range(100))
     batches = [[(0, next(offsets), f"s1,{d}".encode()) for d in part] for part in (first, second)]
     got = _run_batches(spark, tmp_path, "partition int, offset long, value binary", batches,
@@ -74,8 +69,7 @@ def test_rolling_mean_of_last_three_spans_batches(spark, tmp_path):
     means = {batch_id: [] for batch_id, _ in got}
     for batch_id, r in sorted(got, key=lambda p: (p[0], p[1]["offset"])):
         means[batch_id].append(round(r["avg_duration"], 2))
-    assert means == {0: [1099.33, 884.67, 919.67],
-                     1: [676.67, 690.33, 612.0, 512.33, 506.67, 507.0]}
+    assert means == {0: [600.0, 900.0], 1: [750.0, 600.0]}
 
 
 def test_no_mean_before_a_sessions_third_click(spark, tmp_path):
@@ -88,63 +82,61 @@ def test_no_mean_before_a_sessions_third_click(spark, tmp_path):
 
 
 def _reading(rid, device, day, hh, mm, metric):
-    """A made-up reading one second past the minute, on 2024-05-``day``."""
-    return (device, rid, dt.datetime(2024, 5, day, hh, mm, 1), metric)
+    """A made-up reading half a minute past the minute, on 2031-03-``day``."""
+    return (device, rid, dt.datetime(2031, 3, day, hh, mm, 30), metric)
 
 
 READINGS = "device_id string, reading_id long, event_time timestamp, metric double"
-# Two made-up devices; readings of d1 straddle midnight.
-FOUR_BUCKETS = [_reading(1, "d1", 26, 23, 55, 10.0), _reading(2, "d1", 26, 23, 57, 20.0),
-                _reading(3, "d1", 27, 0, 1, 50.0), _reading(4, "d1", 27, 1, 11, 15.0),
-                _reading(5, "d2", 27, 1, 1, 30.0), _reading(6, "d2", 27, 1, 3, 40.0),
-                _reading(7, "d2", 27, 1, 8, 60.0), _reading(8, "d2", 27, 1, 13, 25.0)]
+# Two made-up devices; readings of the fan straddle midnight.
+EIGHT_READINGS = [_reading(1, "pump", 9, 10, 2, 4.0), _reading(2, "pump", 9, 10, 4, 6.0),
+                  _reading(3, "fan", 9, 23, 58, 2.0), _reading(4, "pump", 9, 10, 7, 1.5),
+                  _reading(5, "fan", 10, 0, 3, 3.0), _reading(6, "fan", 10, 0, 4, 5.0),
+                  _reading(7, "pump", 9, 10, 31, 8.0), _reading(8, "fan", 10, 0, 20, 1.0)]
 
 
 def _bucket(day, hh, mm):
-    return int(dt.datetime(2024, 5, day, hh, mm, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return int(dt.datetime(2031, 3, day, hh, mm, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
 @pytest.mark.parametrize("cut", [8, 3, 6])
 def test_rollover_emits_a_bucket_when_a_later_one_opens(spark, tmp_path, cut):
-    batches = [FOUR_BUCKETS[:cut], FOUR_BUCKETS[cut:]] if cut < 8 else [FOUR_BUCKETS]
+    batches = [EIGHT_READINGS[:cut], EIGHT_READINGS[cut:]] if cut < 8 else [EIGHT_READINGS]
     got = _run_batches(spark, tmp_path, READINGS, batches, live_rollover)
     rows = sorted((r["device_id"], r["window_start"], r["window_end"] - r["window_start"], r["sum"])
                   for _, r in got)
-    assert rows == [("d1", _bucket(26, 23, 55), 299_999, 30.0),
-                    ("d1", _bucket(27, 0, 0), 299_999, 50.0),
-                    ("d2", _bucket(27, 1, 0), 299_999, 70.0),
-                    ("d2", _bucket(27, 1, 5), 299_999, 60.0)]
+    assert rows == [("fan", _bucket(9, 23, 55), 299_999, 2.0), ("fan", _bucket(10, 0, 0), 299_999, 8.0),
+                    ("pump", _bucket(9, 10, 0), 299_999, 10.0), ("pump", _bucket(9, 10, 5), 299_999, 1.5)]
 
 
 def test_expiry_emits_buckets_two_or_more_later(spark, tmp_path):
-    hour = dt.datetime(2024, 5, 27, 2)
-    # Made-up readings: d1's 22:55 bucket is far behind its latest one; d2 has only
-    # adjacent readings, so nothing of d2 is emitted.
+    hour = dt.datetime(2031, 3, 9, 12)
+    # Made-up readings: the pump's first bucket is far behind its latest; the fan has only
+    # neighbouring buckets, so nothing of it is emitted.
     rows = [(d, t, m, hour) for d, _, t, m in
-            [_reading(1, "d1", 26, 22, 55, 10.0), _reading(2, "d1", 26, 22, 57, 20.0),
-             _reading(3, "d1", 27, 0, 1, 50.0), _reading(4, "d2", 27, 1, 1, 30.0),
-             _reading(5, "d2", 27, 1, 3, 40.0)]]
+            [_reading(1, "pump", 9, 8, 10, 12.0), _reading(2, "fan", 9, 11, 1, 7.0),
+             _reading(3, "pump", 9, 8, 12, 5.0), _reading(4, "fan", 9, 11, 6, 9.0),
+             _reading(5, "pump", 9, 9, 40, 3.0)]]
     got = _run_batches(spark, tmp_path,
                        "device_id string, event_time timestamp, metric double, "
                        "batch_hour timestamp", [rows], live_expiry)
     assert [(r["device_id"], r["window_start"], r["sum"]) for _, r in got] == [
-        ("d1", _bucket(26, 22, 55), 30.0)]
+        ("pump", _bucket(9, 8, 10), 17.0)]
 
 
 def test_live_progress_reports_event_times_and_watermark(spark, tmp_path):
     inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
     progress = []
-    # Made-up colour events at 7 s, 8 s and 14 s, one batch each.
-    for sec, colour in [(7, "blue"), (8, "green"), (14, "blue")]:
+    # Made-up colour events at 3 s, 5 s and 12 s, one batch each.
+    for sec, colour in [(3, "amber"), (5, "teal"), (12, "rust")]:
         spark.createDataFrame([(f"{sec * 1000},{colour}",)], "value string").coalesce(1) \
             .write.mode("append").parquet(inbox)
         stream = watermarked_window_counts(spark.readStream.schema("value string").parquet(inbox))
         query = start_query(stream, checkpoint=ckpt, sink="noop")
         progress.extend(p for p in query.recentProgress if p["numInputRows"] > 0)
     times = [(p["eventTime"]["min"], p["eventTime"]["max"]) for p in progress]
-    assert times == [("1970-01-01T00:00:07.000Z", "1970-01-01T00:00:07.000Z"),
-                     ("1970-01-01T00:00:08.000Z", "1970-01-01T00:00:08.000Z"),
-                     ("1970-01-01T00:00:14.000Z", "1970-01-01T00:00:14.000Z")]
+    assert times == [("1970-01-01T00:00:03.000Z", "1970-01-01T00:00:03.000Z"),
+                     ("1970-01-01T00:00:05.000Z", "1970-01-01T00:00:05.000Z"),
+                     ("1970-01-01T00:00:12.000Z", "1970-01-01T00:00:12.000Z")]
     # The watermark in force for each batch is the largest earlier event time minus 2 s.
     assert [p["eventTime"]["watermark"] for p in progress] == [
-        "1970-01-01T00:00:00.000Z", "1970-01-01T00:00:05.000Z", "1970-01-01T00:00:06.000Z"]
+        "1970-01-01T00:00:00.000Z", "1970-01-01T00:00:01.000Z", "1970-01-01T00:00:03.000Z"]
