@@ -33,19 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of the links ``a``, ``b`` (numbers, not null).
 
     ``component`` is the smallest node that can be reached. Two kinds of rounds alternate until
-    nothing changes: in one, every node hangs its larger neighbours on the smallest node it
+    every node hangs on one that hangs on no other: in one, every node hangs its larger neighbours on the smallest node it
     knows, in the other its smaller ones. Each round is a grouping and a join; the links, never
     more than at the start, are all that is kept.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                  F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
         links = stored(_to_smallest(_to_smallest(links, True), False), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     hung = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return hung.unionByName(roots)
