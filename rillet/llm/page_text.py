@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGES_PER_GROUP = 100
+#: Up to this many large hosts are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template)\b.*?(?:</\1\s*>|\Z)"
@@ -146,8 +148,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.coalesce(F.lower(
         F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_GROUP).alias("groups"))
-    dealt = rows.join(sizes, "host").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url", F.length("html")), F.col("groups")))
+    large = (rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_GROUP).alias("groups"))
+             .where("groups > 1"))
+    if large.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        large = F.broadcast(large)
+    dealt = rows.join(large, "host", "left").withColumn("part", F.pmod(
+        F.xxhash64("page_id", "url", F.length("html")), F.coalesce("groups", F.lit(1))))
     return (dealt.groupBy("host", "part")
             .applyInPandas(_extract, "page_id long, url string, text string"))
