@@ -141,8 +141,12 @@ def _enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-MIN_PERCENT * (a + b) // (100 + MIN_PERCENT))
 
 
-def _involved_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``key``, ``n``, ``bits`` and the sorted ``shingles`` of the sets with the given keys."""
+def _involved_sets(texts: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``key`` and the given columns of the sets with the given keys: the size ``n``, the bitmap
+    ``bits`` and the sorted ``shingles``."""
+    made = {"n": ("long", pa.int64(), len), "bits": ("binary", pa.binary(), lambda s: _bitmap(s).tobytes()),
+            "shingles": ("binary", pa.binary(), lambda s: s.tobytes())}
+
     def run(batches):
         for batch in batches:
             sets = [s for s in shingle_sets(batch.column("text"), SHINGLE_WORDS) if len(s)]
@@ -150,21 +154,24 @@ def _involved_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
                 part = sets[i:i + 500]
                 yield pa.RecordBatch.from_pydict({
                     "key": pa.array([_key(s) for s in part], pa.int64()),
-                    "n": pa.array([len(s) for s in part], pa.int64()),
-                    "bits": pa.array([_bitmap(s).tobytes() for s in part], pa.binary()),
-                    "shingles": pa.array([s.tobytes() for s in part], pa.binary())})
+                    **{c: pa.array([made[c][2](s) for s in part], made[c][1]) for c in columns}})
 
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    sets = texts.mapInArrow(run, "key long, n long, bits binary, shingles binary")
+    sets = texts.mapInArrow(run, ", ".join(["key long", *(f"{c} {made[c][0]}" for c in columns)]))
     return sets.join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _pair_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs that are links: bitmaps first, then the sets themselves."""
-    def ends(side: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+def _with_ends(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs with the given columns of both sets, as ``<column>_a`` and ``<column>_b``."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("key").alias(side), *[
+            F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
 
+def _possible_pairs(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The candidate pairs whose bitmaps allow enough overlap for a link."""
     def bounded(batches):
         for x in batches:
             if not x.num_rows:
@@ -175,16 +182,18 @@ def _pair_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             most = np.minimum(_most_shared(n[0], *bits), _most_shared(n[1], *bits[::-1]))
             yield x.select(["a", "b"]).filter(pa.array(most >= _enough(*n)))
 
+    return _with_ends(pairs, bitmaps, "n", "bits").mapInArrow(bounded, "a long, b long")
+
+
+def _pair_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are links, by the sets themselves."""
     def exact(batches):
         for x in batches:
             yield x.select(["a", "b"]).filter(pa.array([
                 _linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(
                     x.column("shingles_a").to_pylist(), x.column("shingles_b").to_pylist())], pa.bool_()))
 
-    possible = (pairs.join(ends("a", "n", "bits"), "a").join(ends("b", "n", "bits"), "b")
-                .mapInArrow(bounded, "a long, b long"))
-    return (possible.join(ends("a", "shingles"), "a").join(ends("b", "shingles"), "b")
-            .mapInArrow(exact, "a long, b long"))
+    return _with_ends(pairs, sets, "shingles").mapInArrow(exact, "a long, b long")
 
 
 def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
@@ -239,9 +248,11 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     met = stored(_meetings(texts, common_shingles(texts)), "meetings")
     groups = stored(connected_components(met.where("common")), "groups")
     pairs = met.where("not common").select("a", "b").distinct()
-    involved = (pairs.select(F.explode(F.array("a", "b")).alias("key"))
-                .unionByName(groups.select(F.col("node").alias("key"))).distinct())
-    sets = stored(_involved_sets(texts, involved), "sets")
+    ends = lambda some: some.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Bitmaps are small; the sets themselves are fetched only where those leave a link possible.
+    pairs = stored(_possible_pairs(pairs, _involved_sets(texts, ends(pairs), "n", "bits")), "possible")
+    involved = ends(pairs).unionByName(groups.select(F.col("node").alias("key"))).distinct()
+    sets = stored(_involved_sets(texts, involved, "n", "bits", "shingles"), "sets")
     links = _pair_links(pairs, sets).unionByName(_common_links(groups, sets))
     linked = connected_components(links).withColumnRenamed("node", "key")
 
