@@ -111,8 +111,10 @@ class RelationalTable:
             (rows.limit(0).write.format("parquet").partitionBy(EPOCH)
              .option("path", self.location).saveAsTable(self.name))
         columns = [c for c in self.spark.table(self.name).columns if c != EPOCH]
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({EPOCH} = {int(batch_id)}) "
-                       "SELECT * FROM {rows}", rows=rows.select(*columns))
+        # A micro-batch belongs to the query's own session, which alone knows it by name.
+        batch.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({EPOCH} = {int(batch_id)}) "
+            "SELECT * FROM {rows}", rows=rows.select(*columns))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop(EPOCH)
