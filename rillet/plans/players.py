@@ -19,14 +19,14 @@ from rillet.sources.tables import read_stream, read_table
 JOINED = ["player_id", "player_name", "band_id", "band_name", "hometown", "year"]
 
 
-def player_side(players: DataFrame) -> DataFrame:
+def player_side(players: DataFrame, *more: str) -> DataFrame:
     return players.select(F.col("id").alias("player_id"), F.col("name").alias("player_name"),
-                          "band")
+                          "band", *more)
 
 
-def band_side(bands: DataFrame) -> DataFrame:
+def band_side(bands: DataFrame, *more: str) -> DataFrame:
     return bands.select(F.col("id").alias("band_id"), F.col("name").alias("band_name"),
-                        "hometown", "year")
+                        "hometown", "year", *more)
 
 
 def join_players_bands(players: DataFrame, bands: DataFrame, how: str) -> DataFrame:
@@ -87,30 +87,24 @@ def stream_stream(spark: SparkSession, folder: str) -> DataFrame:
     return appended_result(spark, "players_bands_stream_join", joined)
 
 
-def arrival_time(stream: DataFrame, name: str) -> DataFrame:
-    """Tag each row with the time it entered the stream, the event time of feeds whose rows
-    carry none. In a stream this is the micro-batch's timestamp, kept in the offset log, so
-    a retried batch sees the same times."""
-    return stream.withColumn(name, F.current_timestamp())
+def stream_outer(spark: SparkSession, players: DataFrame, bands: DataFrame,
+                 how: str = "full_outer", delay: str = "10 minutes", tolerance: str = "1 hour",
+                 folder: str | None = None) -> DataFrame:
+    """Players and bands as two watermarked streams, outer-joined on the band id where the two
+    rows arrived within ``tolerance`` of each other; each stream has the time in ``arrived``.
 
-
-def stream_outer(spark: SparkSession, folder: str, how: str = "full_outer",
-                 delay: str = "10 minutes", tolerance: str = "1 hour") -> DataFrame:
-    """Players and bands as two watermarked streams, outer-joined on the band id where the
-    two rows arrived within ``tolerance`` of each other.
-
-    Matched pairs are emitted as soon as both sides are seen. A row with no partner is
-    emitted, with nulls on the other side, once the watermark shows no partner can still
-    arrive; rows still waiting when the run ends stay in the join state and come out in a
-    later run, after newer files have moved the watermark.
+    Matched pairs are emitted as soon as both sides are seen. A row with no partner is emitted,
+    with nulls on the other side, once the watermark shows no partner can still arrive; rows
+    still waiting when the run ends stay in the join state. A later run in the same ``folder``
+    emits them after newer rows have moved the watermark.
     """
-    p = arrival_time(player_side(read_stream(spark, folder, "players")), "player_arrived")
-    b = arrival_time(band_side(read_stream(spark, folder, "bands")), "band_arrived")
+    p = player_side(players.withColumnRenamed("arrived", "player_arrived"), "player_arrived")
+    b = band_side(bands.withColumnRenamed("arrived", "band_arrived"), "band_arrived")
     joined = outer_stream_join(p, b, p["band"] == b["band_id"], left_time="player_arrived",
                                right_time="band_arrived", delay=delay, tolerance=tolerance,
                                how=how)
     return appended_result(spark, "players_bands_stream_outer",
-                           joined.select(*JOINED, "player_arrived", "band_arrived"))
+                           joined.select(*JOINED, "player_arrived", "band_arrived"), folder)
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.

@@ -16,7 +16,8 @@ from rillet.operators.windows import widen_panes as widen
 from rillet.plans.common import appended_result, complete_result, updated_result
 from rillet.session import run_folder, use_utc
 from rillet.sources.replay import replay_stream, stage_batches
-from rillet.sources.tables import read_stream, read_table
+from rillet.schemas import PURCHASES
+from rillet.sources.tables import read_json_stream, read_stream, read_table
 
 def leaderboard_order() -> list:
     """Window start, then total quantity (largest first, nulls last), then item (a null
@@ -123,6 +124,14 @@ def daily_distinct_items(spark: SparkSession, folder: str, rsd: float = 0.01) ->
             .agg(F.approx_count_distinct("item", rsd).cast("double").alias("approx_items")))
 
 
+def from_json_files(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Purchases streamed from the JSON-lines files in ``path``, each line landed once. With a
+    fixed ``folder`` a later run goes on with the files that it has not read yet."""
+    use_utc(spark)
+    return appended_result(spark, "purchases_json_files", read_json_stream(spark, path, PURCHASES),
+                           folder)
+
+
 def replay_backfill(spark: SparkSession, folder: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the stored purchases as a stream in arrival-hour batches and land every row

@@ -47,6 +47,16 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
+#: How JSON lines hold times: ISO 8601 with microseconds and the offset.
+JSON_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_json_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream over a folder of files with one JSON object per line, read with ``schema``;
+    times are in the form of ``JSON_TIMES``."""
+    return spark.readStream.schema(schema).option("timestampFormat", JSON_TIMES).json(path)
+
+
 def stage_text_files(lines: DataFrame, file_col: str, value_col: str, path: str) -> str:
     """Write stored lines back out as text files under ``path``, one folder
     ``<file_col>=<name>`` per source file; returns ``path``.
