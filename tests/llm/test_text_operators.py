@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +168,27 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_lookup_tables_predict_what_attention_does():
+    layer = language_model._begin_layer()
+    seen = np.random.default_rng(1).integers(0, language_model.N_GROUPS + 1, (40, language_model.WINDOW))
+    likely = language_model.predicted(language_model.prediction_tables(layer), seen)
+    assert likely / likely.sum(-1, keepdims=True) == pytest.approx(language_model._attend(layer, seen)["p"], abs=1e-5)
+
+
+def test_language_model_counts_words_and_prefers_what_it_read(spark):
+    said = [_prose(i, 80) for i in range(60)]
+    rows = [(i, t, False) for i, t in enumerate(said)] + [
+        (100, said[3], True), (101, said[3][::-1], True), (102, None, True), (103, "\u00a0 w1\u00a0 W2", True)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(
+        rows, "doc_id long, text string, held_out boolean")).collect()}
+    words = [w for t in said for w in [*t.split(" "), None]]
+    total = np.log10(len(words) + 0.1 * (len(set(words)) + 1))
+    want = sum(np.log10(words.count(w) + 0.1) - total for w in [*said[3].split(" "), None])
+    assert got[100].base_score == pytest.approx(want) and got[100].train_tokens == len(words)
+    assert got[100].score == pytest.approx(got[3].score) and got[101].score < got[100].score < got[102].score < 0
+    assert (got[102].n_tokens, got[102].n_known, got[103].n_tokens) == (1, 1, 4)
+
+
 def test_every_operator_takes_an_empty_table(spark):
     none = _documents(spark, [])
     pages = spark.createDataFrame([], "page_id long, url string, html string")
