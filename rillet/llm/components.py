@@ -29,17 +29,23 @@ def _to_smallest(links: DataFrame, all_neighbours: bool) -> DataFrame:
     return moved.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
+def _unsettled(links: DataFrame) -> DataFrame:
+    """Nodes that hang on several others, or on one while others hang on them."""
+    ends = links.select("a").unionByName(links.select(F.col("b").alias("a")).distinct())
+    return ends.groupBy("a").count().where("count > 1")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of the links ``a``, ``b`` (numbers, not null).
 
     ``component`` is the smallest node that can be reached. Two kinds of rounds alternate until
-    every node hangs on one that hangs on no other: in one, every node hangs its larger neighbours on the smallest node it
-    knows, in the other its smaller ones. Each round is a grouping and a join; the links, never
-    more than at the start, are all that is kept.
+    every node hangs on exactly one that hangs on no other: in one, every node hangs its larger
+    neighbours on the smallest node it knows, in the other its smaller ones. Each round is a
+    grouping and a join; the links, never more than at the start, are all that is kept.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                  F.least("a", "b").alias("b")).distinct(), "links")
-    while not links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
+    while not _unsettled(links).isEmpty():
         links = stored(_to_smallest(_to_smallest(links, True), False), "links")
     hung = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

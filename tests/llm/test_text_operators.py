@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import (chat, credentials, exact_copies, jobs, language_model, leaks, licences, mixing,
+from rillet.llm import (chat, components, credentials, exact_copies, jobs, language_model, leaks, licences, mixing,
                         near_copies, page_text, quality)
 
 DOCUMENTS = "doc_id long, text string, source string, size string"
@@ -168,6 +168,13 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("links", [[(3, 1), (3, 2)], [(1, 9), (2, 9), (2, 8), (5, 8), (6, 7)]])
+def test_components_join_what_hangs_on_two_nodes(spark, links):
+    found = {r.node: r.component for r in components.connected_components(
+        spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == ({1: 1, 2: 1, 3: 1} if len(links) == 2 else {1: 1, 2: 1, 5: 1, 8: 1, 9: 1, 6: 6, 7: 6})
+
+
 def test_lookup_tables_predict_what_attention_does():
     layer = language_model._begin_layer()
     seen = np.random.default_rng(1).integers(0, language_model.N_GROUPS + 1, (40, language_model.WINDOW))
