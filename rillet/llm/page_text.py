@@ -37,6 +37,14 @@ CONTAINERS = frozenset("html head body main article section div nav header foote
 #: Elements inside a line of text; every other tag starts a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold nothing and have no end tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Open elements that a tag ends where their own end tag was left out. Every block ends a ``p``.
+ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "hr": {"p"},
+        "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "option": {"option"},
+        **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}),
+        **dict.fromkeys(HEADINGS, {*HEADINGS, "p"})}
 NOT_CONTENT = frozenset("head title nav header footer aside form menu dialog button select iframe".split())
 #: Words in a class, id or role that mark what is not the article.
 NOT_CONTENT_NAMES = re.compile(
@@ -54,39 +62,56 @@ class Piece(NamedTuple):
     hidden: bool
 
 
+class Open(NamedTuple):
+    """An element that is open, with the path of the elements it stands in and itself."""
+
+    tag: str
+    path: tuple[str, ...]
+    hidden: bool
+
+
+def _still_open(stack: list[Open], tag: str, closing: str) -> int:
+    """How many elements stay open at a tag. Only a container's end tag ends other containers."""
+    ended = {tag} if closing else ENDS.get(tag, () if tag in INLINE or tag in VOID else {"p"})
+    depth = len(stack)
+    for i in range(len(stack) - 1, -1, -1):
+        if stack[i].tag in ended:
+            depth = i
+            if closing:
+                break
+        elif (stack[i].tag in CONTAINERS or stack[i].tag == "dl") and not (closing and tag in CONTAINERS):
+            break
+    return depth
+
+
 def read_page(page: str) -> tuple[list[Piece], Counter]:
     """The texts and block breaks of a page in order, and how often each element path opens."""
     pieces: list[Piece] = []
     opened: Counter = Counter()
-    stack: list[tuple[str, str, bool]] = []
-    path: tuple[str, ...] = ()
-    hidden = False
+    stack: list[Open] = []
+    top = Open("", (), False)
     for token in TOKENS.finditer(page):
         closing, tag = token[2], token[3]
         if tag is None:
             if token[0][0] != "<" or token[0] == "<":
-                pieces.append(Piece(path, token[0], hidden))
+                pieces.append(Piece(top.path, token[0], top.hidden))
             continue
         tag = tag.lower()
         if tag not in INLINE:
-            pieces.append(Piece(path, None, hidden))
-        if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is None:
-                continue
-            del stack[depth:]
-        else:
-            names = " ".join(NAMES.findall(token[4])) if token[4] else ""
-            unwanted = tag in NOT_CONTENT or bool(names and tag not in ("html", "body", *ARTICLE)
-                                                  and NOT_CONTENT_NAMES.search(names))
-            if (tag not in CONTAINERS and not unwanted) or token[4].endswith("/"):
-                continue
-            if stack and tag not in CONTAINERS and stack[-1][0] == tag:
-                stack.pop()
-            stack.append((tag, f"{tag}.{names}" if names else tag, unwanted))
-            opened[tuple(s[1] for s in stack)] += 1
-        path = tuple(s[1] for s in stack)
-        hidden = any(s[2] for s in stack)
+            pieces.append(Piece(top.path, None, top.hidden))
+        del stack[_still_open(stack, tag, closing):]
+        top = stack[-1] if stack else Open("", (), False)
+        if closing or tag in VOID or token[4].endswith("/"):
+            continue
+        names = " ".join(NAMES.findall(token[4])) if token[4] else ""
+        unwanted = tag in NOT_CONTENT or bool(names and tag not in ("html", "body", *ARTICLE)
+                                              and NOT_CONTENT_NAMES.search(names))
+        path = top.path
+        if tag in CONTAINERS or unwanted:
+            path += (f"{tag}.{names}" if names else tag,)
+            opened[path] += 1
+        top = Open(tag, path, top.hidden or unwanted)
+        stack.append(top)
     return pieces, opened
 
 

@@ -144,6 +144,15 @@ def test_pages_give_their_article_only(spark):
     assert got == {**{i: f"Head {i}\nOne & two three\nfour\nfive {i}" for i in range(5)}, 9: "", 10: "", 11: "a < b"}
 
 
+@pytest.mark.parametrize("unclosed", [
+    '<img class="share-icon" src=x>', '<hr class="related">', '<p class="notice">cookies',
+    '<p><span class="share">send</p>', '<ul><li class="promo">buy</ul>', '<h3 class="related">more<h2></h2>',
+    '<table><tr><td class="ad">buy<td></table>', '<p class="notice">cookies<div></div>'])
+def test_unclosed_unwanted_elements_hide_only_themselves(unclosed):
+    pieces, _ = page_text.read_page(f"<article><p>one</p>{unclosed}<p>two</p>three</article>")
+    assert page_text.article_text(pieces, ()) == "one\ntwo\nthree"
+
+
 def _sets(texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     for text in texts:
