@@ -2,8 +2,8 @@
 
 Tags are the tokens, told apart by the elements around them. Tokens that occur equally often on
 every page of a host form an equivalence class. The class that occurs once a page is the frame;
-its elements nest into the template, and the element whose slots hold the most running text is the
-article's place. What stands there is the text, without what menus, forms, notices, adverts and
+its elements nest into the template, and the smallest element whose slots hold all running text that
+varies between pages is the article's place. What stands there is the text, without what menus, forms, notices, adverts and
 comments have inside it.
 
 A host's pages are dealt into groups of bounded size, each of which deduces the template by
@@ -15,6 +15,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -52,6 +54,8 @@ NOT_CONTENT_NAMES = re.compile(
     r"masthead|footer|notices?|cookie\w*|consent|comments?|disqus|replies|share|sharing|social|related|"
     r"breadcrumbs?|newsletter|subscribe|popup|modal|form|search|login)(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE = ("article", "main")
+#: Shorter blocks are titles, labels and links, not running text.
+RUNNING_CHARS = 50
 
 
 class Piece(NamedTuple):
@@ -118,8 +122,8 @@ def read_page(page: str) -> tuple[list[Piece], Counter]:
 def deduce_article(pages: list[tuple[list[Piece], Counter]]) -> tuple[str, ...]:
     """The path of the element that holds the article on pages made by one template.
 
-    An ``article`` or ``main`` element of the frame is preferred; otherwise it is the innermost
-    element of the frame with at least half of all visible text.
+    An ``article`` or ``main`` element of the frame is preferred; otherwise it is the smallest
+    element of the frame that holds all running text that varies between pages.
     """
     classes = defaultdict(list)
     for path in set().union(*(opened for _, opened in pages)):
@@ -134,21 +138,36 @@ def deduce_article(pages: list[tuple[list[Piece], Counter]]) -> tuple[str, ...]:
     named = [p for p in frame if p[-1].split(".")[0] in ARTICLE and held[p]]
     if named:
         return max(named, key=lambda p: (held[p], -len(p), p))
-    return max((p for p in [(), *frame] if 2 * held[p] >= held[()]), key=lambda p: (len(p), p))
+    found = [list(visible_blocks(pieces)) for pieces, _ in pages]
+    on_pages = Counter(text for blocks in found for text in {text for _, text in blocks})
+    everything = [block for blocks in found for block in blocks]
+    running = [block for block in everything if len(block[1]) >= RUNNING_CHARS] or everything
+    slots = [path for path, text in running if on_pages[text] < len(pages)] or [p for p, _ in running]
+    shared = tuple(commonprefix(slots))
+    return max((p for p in [(), *frame] if shared[:len(p)] == p), key=len)
+
+
+def visible_blocks(pieces: list[Piece], article: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The visible blocks in an element that have text, with single spaces, and where each begins."""
+    path, parts = (), []
+    for piece in [*pieces, Piece(article, None, False)]:
+        if piece.hidden or piece.path[:len(article)] != article:
+            continue
+        if piece.text is not None:
+            if not parts:
+                path = piece.path
+            if parts or not piece.text.isspace():
+                parts.append(piece.text)
+        elif parts:
+            text = " ".join(html.unescape("".join(parts)).split())
+            parts = []
+            if text:
+                yield path, text
 
 
 def article_text(pieces: list[Piece], article: tuple[str, ...]) -> str:
-    """The visible text in an element: a line per block, with single spaces."""
-    blocks = [""]
-    for piece in pieces:
-        if piece.hidden or piece.path[:len(article)] != article:
-            continue
-        if piece.text is None:
-            blocks.append("")
-        else:
-            blocks[-1] += piece.text
-    lines = (" ".join(html.unescape(block).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+    """The visible text in an element: a line per block."""
+    return "\n".join(text for _, text in visible_blocks(pieces, article))
 
 
 def _own_article(pieces: list[Piece]) -> tuple[str, ...]:

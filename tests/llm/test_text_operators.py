@@ -153,6 +153,13 @@ def test_unclosed_unwanted_elements_hide_only_themselves(unclosed):
     assert page_text.article_text(pieces, ()) == "one\ntwo\nthree"
 
 
+def test_article_holds_all_text_that_varies():
+    pages = [page_text.read_page(
+        f'<body><div class="top">Site</div><div class="content"><div class="intro">{_prose(i, 40)}</div>'
+        f'<div class="body">{_prose(i + 50, 60)}</div></div></body>') for i in range(4)]
+    assert page_text.deduce_article(pages)[-1] == "div.content"
+
+
 def _sets(texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     for text in texts:
