@@ -160,6 +160,20 @@ def test_article_holds_all_text_that_varies():
     assert page_text.deduce_article(pages)[-1] == "div.content"
 
 
+def test_template_is_found_despite_empty_pages_and_page_ids_and_its_words_go():
+    page = ('<body><div>Our site</div><article id="post-{0}"><p>Written by {1} for all our readers</p><p>{2}</p>'
+            '<p>Sign up to our letter</p></article><div>Call us</div></body>')
+    texts = [_prose(i, 40) for i in range(6)]
+    got = page_text.page_texts([None, "", *(page.format(i, f"Name{i}", t) for i, t in enumerate(texts))])
+    assert got == ["", "", *(f"Name{i}\n{t}" for i, t in enumerate(texts))]
+
+
+def test_copies_of_one_article_keep_their_text():
+    text = _prose(1, 60)
+    got = page_text.page_texts([f"<body><p>{text}</p><p>copy {i}</p></body>" for i in range(6)])
+    assert got == [f"{text}\ncopy {i}" for i in range(6)]
+
+
 def _sets(texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     for text in texts:
