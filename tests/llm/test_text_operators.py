@@ -226,6 +226,19 @@ def test_language_model_counts_words_and_prefers_what_it_read(spark):
     assert (got[102].n_tokens, got[102].n_known, got[103].n_tokens) == (1, 1, 4)
 
 
+def test_words_seen_once_are_counted_and_found_again(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 500)
+    ranks = language_model.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], language_model.RANKS_FILE))
+    texts = spark.createDataFrame([(i, _prose(i, 80) + (" zyxwv" if i == 7 else "")) for i in range(30)], "doc_id long, text string")
+    model, beginnings = language_model.train(texts, ranks)
+    word = next(language_model.Subwords(ranks).words(pa.array(["zyxwv"])))
+    hashes = set(language_model.word_beginnings(word.ids, word.lengths)[0][:-1].tolist())
+    chunks = language_model.stored(language_model._chunks(texts), "chunks")
+    seen = language_model._with_times_seen(chunks, beginnings, spark.sparkContext.broadcast(model)).collect()
+    found = [set(np.frombuffer(b"".join(p.hashes for p in r.seen), np.uint64).tolist()) for r in seen]
+    assert len(found) > 4 and sum(hashes <= f for f in found) == 1
+
+
 def test_every_operator_takes_an_empty_table(spark):
     none = _documents(spark, [])
     pages = spark.createDataFrame([], "page_id long, url string, html string")
