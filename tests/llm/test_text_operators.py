@@ -239,6 +239,17 @@ def test_words_seen_once_are_counted_and_found_again(spark, monkeypatch):
     assert len(found) > 4 and sum(hashes <= f for f in found) == 1
 
 
+def test_layer_and_topics_learn_from_every_text(spark):
+    ranks = language_model.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], language_model.RANKS_FILE))
+    texts = spark.createDataFrame([(_prose(i, 30),) for i in range(20)], "text string")
+    directions = np.ones((max(ranks.values()) + 2, language_model.N_TOPICS))
+    assert language_model._all_topic_sums(texts, ranks, directions)[-1, 0] == 20
+    for text in texts.limit(2).collect():
+        model, _ = language_model.train(spark.createDataFrame([text], "text string"), ranks)
+        begun = language_model._first_layer(ranks, model.groups, pa.array([text.text]))
+        assert not np.allclose(model.layer["out"], begun["out"], atol=1e-4)
+
+
 def test_every_operator_takes_an_empty_table(spark):
     none = _documents(spark, [])
     pages = spark.createDataFrame([], "page_id long, url string, html string")
