@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (credentials, exact_copies, language_model, leaks, licences, mixing,
-                        near_copies, page_text, quality)
+from rillet.llm import (collocations, credentials, exact_copies, language_model, leaks, licences,
+                        mixing, near_copies, page_text, quality, subwords, whitening)
 from rillet.llm.texts import read
 
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double")
+
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays of its equal texts."""
@@ -78,3 +81,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     return language_model.score_texts(documents.withColumn("held_out", held_out))
+
+
+def subword_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's subword ids and the text that they decode to, as digests."""
+    vocabulary = subwords.load_vocabulary()
+    encoded = read(spark, folder, "documents").select(
+        "doc_id", subwords.encode(spark, F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(subwords.decode(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four leading components, one row for each."""
+    grid = whitening.on_grid(read(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    fitted, identity_error = whitening.fit(grid, 4)
+    if fitted is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances])
+    rows = whitening.whiten(grid, fitted).select("vec_id", "deviation", F.posexplode("whitened"))
+    return rows.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(int(fitted.n)).cast("long").alias("n"),
+                       "deviation", F.col("col").alias("whitened"),
+                       F.get(shares, F.col("pos")).alias("explained"),
+                       F.lit(identity_error).alias("identity_error"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of every language."""
+    found = collocations.collocations(read(spark, folder, "documents").select("text", "lang"))
+    return collocations.strongest(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
