@@ -24,6 +24,7 @@ from bisect import bisect_right, insort
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -85,10 +86,11 @@ class Automaton:
 
     The letters of a token are a path in a tree. ``arcs`` are the sorted numbers node * LETTERS +
     letter, ``nodes`` where they lead. Bounds of all states lie in one array, each above its state
-    times STATE, so one binary search tells whether a token may follow.
+    times STATE, so one binary search tells whether a token may follow. All of them fit 32 bits,
+    which keeps the searches in the processor's cache.
     """
 
-    LETTERS, STATE = 1 << 9, 1 << 20
+    LETTERS, STATE = 1 << 9, 1 << 17
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]]):
         made = {a + b for a, b in merges}
@@ -100,10 +102,12 @@ class Automaton:
         arcs = np.array([numbered[path[:-1]] * self.LETTERS + ord(path[-1])
                          for path in numbered if path], np.int64)
         order = np.argsort(arcs)
-        self.arcs, self.nodes = arcs[order], order + 1
+        self.arcs, self.nodes = arcs[order].astype(np.int32), (order + 1).astype(np.int32)
         self.id = np.full(len(numbered), -1, np.int32)
-        self.number, self.state = (np.zeros(len(numbered), np.int64) for _ in range(2))
+        self.number, self.state = (np.zeros(len(numbered), np.int32) for _ in range(2))
         states = {id(state): state for _, state in tokens.values()}
+        if max(len(states) * self.STATE, len(numbered) * self.LETTERS) >> 31 or len(ids) >= self.STATE:
+            raise ValueError("the vocabulary is too large")
         place = {key: i + 1 for i, key in enumerate(states)}
         for token, (number, state) in tokens.items():
             node = numbered[token]
@@ -111,11 +115,11 @@ class Automaton:
         lengths = [0, *map(len, states.values())]
         self.first = np.concatenate([[0], np.cumsum(lengths)])
         self.bounds = (np.repeat(np.arange(len(lengths)), lengths) * self.STATE
-                       + np.fromiter((b for state in states.values() for b in state), np.int64))
+                       + np.fromiter((b for state in states.values() for b in state), np.int64)).astype(np.int32)
 
     def _tokens(self, letters: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every token that stands anywhere in the letters: its start, its end and its node."""
-        start, node, length, found = np.arange(len(letters)), np.zeros(len(letters), np.int64), 0, []
+        start, node, length, found = np.arange(len(letters)), np.zeros(len(letters), np.int32), 0, []
         while len(start):
             wanted = node * self.LETTERS + letters[start + length]
             arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
@@ -131,7 +135,7 @@ class Automaton:
             return []
         # A gap after each word keeps its last place apart from the next word's first.
         text = "".join([word + END + GAP for word in words])
-        letters = np.frombuffer(text.encode("utf-16-le"), np.uint16).astype(np.int64)
+        letters = np.frombuffer(text.encode("utf-16-le"), np.uint16).astype(np.int32)
         ends = np.flatnonzero(letters == ord(GAP))
         begins = np.concatenate([[0], ends[:-1] + 1])
         start, end, node = self._tokens(letters)
@@ -139,7 +143,7 @@ class Automaton:
         order = np.argsort(place, kind="stable")
         start, end, node, place = start[order], end[order], node[order], place[order]
         # For each place that a path reaches: the state there, its last token and where that began.
-        state = np.full(len(letters), -1)
+        state = np.full(len(letters), -1, np.int32)
         state[begins] = 0
         last, came = np.full(len(letters), -1), np.zeros(len(letters), np.int64)
         steps = np.flatnonzero(np.diff(place, prepend=-1))
@@ -173,13 +177,17 @@ class Subwords:
         model, special = rules["model"], rules["added_tokens"]
         suffix = model["end_of_word_suffix"]
         if (model["type"] != "BPE" or not suffix
+                or not any(step["type"] == "Lowercase" for step in rules["normalizer"]["normalizers"])
                 or any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in special)):
-            raise ValueError("not a byte-pair vocabulary with word ends and plain special tokens")
+            raise ValueError("not a byte-pair vocabulary of lower-case words with ends and plain special tokens")
         inner = lambda token: token[:-len(suffix)] + END if token.endswith(suffix) else token
         merges = [tuple(map(inner, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
         self.automaton = Automaton({inner(token): i for token, i in model["vocab"].items()}, merges)
         whole = Tokenizer.from_str(content)
         self.normalise, self.split = whole.normalizer.normalize_str, whole.pre_tokenizer.pre_tokenize_str
+        # Printable ASCII is its own normal form but for case, and any library splits it alike.
+        pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.plain_words = regex.compile(pattern).findall
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in special}
         self.special_pattern = re.compile("(" + "|".join(
             re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")")
@@ -191,8 +199,11 @@ class Subwords:
         """The words of a run of anything but blanks; special tokens stand among them."""
         if piece.isalpha():  # ASCII letters alone are one word
             return [piece.decode().lower()]
+        text = piece.decode("utf-8", "replace")
+        if text.isascii() and text.isprintable() and not self.special_pattern.search(text):
+            return self.plain_words(text.lower())
         found = []
-        for part in self.special_pattern.split(piece.decode("utf-8", "replace")):
+        for part in self.special_pattern.split(text):
             if part in self.special:
                 found.append(part)
             elif part:
@@ -206,13 +217,14 @@ class Subwords:
         """
         if len(self.pieces) > PIECES_KEPT:
             self.pieces = {}
-        new = list({piece for text in texts for piece in text.split()} - self.pieces.keys())
+        pieces = [text.split() for text in texts]
+        new = list(set().union(*pieces) - self.pieces.keys())
         split = [self.words(piece) for piece in new]
         words = list({word for words in split for word in words} - self.special.keys())
         ids = dict(zip(words, self.automaton.encode(words))) | self.special
         known = self.pieces
         known.update((piece, b"".join([ids[w] for w in words])) for piece, words in zip(new, split))
-        return [b"".join([known[piece] for piece in text.split()]) for text in texts]
+        return [b"".join(map(known.__getitem__, found)) for found in pieces]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The labels of each list of ids, joined by spaces; a null list is empty."""
