@@ -5,10 +5,10 @@ came next. Tasks fill stripes from their own texts, and Spark merges them elemen
 frequent prefix is spread over all tasks. Everything else is read off the merged stripes: how often a
 phrase and its parts occur, and how often its longest extensions do.
 
-Most runs of words are rare, and a phrase is no more frequent than the pairs of words in it. So a
-first pass counts hashes of words and pairs, and the stripes leave out phrases with a rare one. Which
-hashes are frequent is one bit table of fixed size, whatever the corpus: a crowded table lets rare
-phrases through to be counted by name, and never changes a result.
+Most runs of words are rare, and none is more frequent than the shorter runs in it. So a first pass
+counts hashes of words and pairs, a second one those of longer runs without a rare pair, and the
+stripes leave out what is rare. Which hashes are frequent is one bit table of fixed size, whatever the
+corpus: a crowded table lets rare phrases through to be counted by name, and never changes a result.
 
 Within a text, any of ``.,;:!?`` and line breaks end a piece, and phrases stay within pieces. Words
 are what blanks and tabs separate, with A to Z in lower case. A null text is empty, repeated rows
@@ -61,9 +61,19 @@ class Words(NamedTuple):
     rows: np.ndarray
     goes_on: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """A key for each word with the one after it; the last has none."""
-        return mix(self.keys[:-1] * BASE + self.hashes[1:])
+    def runs(self, table: np.ndarray, known: int,
+             longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length up to ``longest``: the keys of the runs of so many words, and which of
+        them lie in one piece and have no rare part; the table knows runs of ``known`` words."""
+        keys, whole = self.keys, np.ones(len(self.keys), bool)
+        for n in range(1, longest + 1):
+            if n <= known:
+                whole[whole] = _is_set(table, keys[whole])
+            yield n, keys, whole
+            if n == longest:
+                return
+            keys = mix(keys[:-1] * BASE + self.hashes[n:])
+            whole = whole[:-1] & whole[1:] & (self.goes_on if n == 1 else True)
 
 
 def read_words(batch: pa.RecordBatch) -> Iterator[Words]:
@@ -91,14 +101,21 @@ def read_words(batch: pa.RecordBatch) -> Iterator[Words]:
         yield Words(LOWER[data], begins, ends, hashes, mix(hashes ^ salts[first + rows]), first + rows, goes_on)
 
 
-def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
-    """A table of 2 ^ TABLE_BITS bits, set for every word and pair that occurs ``least`` times in a
-    language, by its key's first bits."""
+def frequent_hashes(texts: DataFrame, least: int, lengths: range, table: np.ndarray) -> np.ndarray:
+    """The table with the runs of ``lengths`` words added that occur ``least`` times in a language.
+
+    Its 2 ^ TABLE_BITS bits are addressed by a key's first bits. It knows all shorter runs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    # The first half of a key says more than the table holds; runs that share it count together.
+    half = lambda keys: (keys >> np.uint64(32)).astype(np.uint32)
+
     def counted(batches):
         held, n = [], 0
         for words in (words for batch in batches for words in read_words(batch)):
-            held += [words.keys, words.pairs()[words.goes_on]]
-            n += len(held[-2]) + len(held[-1])
+            held += [half(keys[whole]) for length, keys, whole in words.runs(shared.value, lengths[0] - 1, lengths[-1])
+                     if length in lengths]
+            n += sum(map(len, held[-len(lengths):]))
             if n >= HASHES_HELD:
                 yield np.unique(np.concatenate(held), return_counts=True)
                 held, n = [], 0
@@ -106,18 +123,18 @@ def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
             yield np.unique(np.concatenate(held), return_counts=True)
 
     def segments(batches):
-        keys, times = unpack(batches, [np.uint64, np.int64])
+        keys, times = unpack(batches, [np.uint32, np.int64])
         order = np.argsort(keys)
         keys, times = keys[order], times[order]
         first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
         often = keys[first][np.add.reduceat(times, first) >= least] if len(first) else keys
-        places = (often >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        places = (often >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
         for segment in np.unique(places >> SEGMENT_BITS):
             bits = np.zeros(1 << SEGMENT_BITS, bool)
             bits[places[places >> SEGMENT_BITS == segment] & ((1 << SEGMENT_BITS) - 1)] = True
             yield pa.RecordBatch.from_pydict({"segment": [segment], "bits": [np.packbits(bits).tobytes()]})
 
-    table = np.zeros((1 << TABLE_BITS - SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
+    table = table.reshape(-1, 1 << SEGMENT_BITS - 3).copy()
     found = deal(texts, counted, 2).mapInArrow(segments, "segment long, bits binary").toArrow()
     for segment, bits in zip(found.column("segment").to_pylist(), found.column("bits").to_pylist()):
         table[segment] |= np.frombuffer(bits, np.uint8)
@@ -130,18 +147,12 @@ def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _phrases(words: Words, table: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """For each different phrase without a rare word or pair: a place where it stands, its number
-    of words and its number of occurrences."""
-    frequent = _is_set(table, words.keys)
-    pairs = words.goes_on & frequent[:-1] & frequent[1:] & _is_set(table, words.pairs())
-    keys, whole = words.keys, frequent
-    for n in range(1, LONGEST + 1):
+    """For each different phrase that isn't rare: a place where it stands, its number of words and
+    its number of occurrences."""
+    for n, keys, whole in words.runs(table, LONGEST):
         at = np.flatnonzero(whole)
         _, first, times = np.unique(keys[at], return_index=True, return_counts=True)
         yield from zip(at[first].tolist(), [n] * len(first), times.tolist())
-        if n < LONGEST:
-            keys = mix(keys[:-1] * BASE + words.hashes[n:])
-            whole = whole[:-1] & pairs[n - 1:]
 
 
 def fill_stripes(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[dict]:
@@ -176,7 +187,10 @@ def fill_stripes(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterat
 
 def merged_stripes(texts: DataFrame, least: int) -> DataFrame:
     """The elements of the stripes of all ``text`` and ``lang``: ``lang``, ``prefix``, ``word``, ``f``."""
-    table = texts.sparkSession.sparkContext.broadcast(frequent_hashes(texts, least))
+    frequent = np.zeros(1 << TABLE_BITS - 3, np.uint8)
+    for lengths in (range(1, 3), range(3, LONGEST + 1)):
+        frequent = frequent_hashes(texts, least, lengths, frequent)
+    table = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def filled(batches):
         for stripes in fill_stripes(batches, table.value):
