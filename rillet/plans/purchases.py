@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators.ranking import best_per_group
 from rillet.operators.windows import widen_panes as widen
-from rillet.plans.common import appended_result, complete_result, updated_result
+from rillet.plans.common import appended_result, complete_result, read_or_empty, updated_result
 from rillet.session import run_folder, use_utc
-from rillet.sources.replay import replay_stream, stage_batches
+from rillet.sources.replay import SLICE_HOURS, replay
 from rillet.schemas import PURCHASES
 from rillet.sources.tables import read_json_stream, read_stream, read_table
 
@@ -132,17 +133,18 @@ def from_json_files(spark: SparkSession, path: str, folder: str | None = None) -
                            folder)
 
 
-def replay_backfill(spark: SparkSession, folder: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the stored purchases as a stream in arrival-hour batches and land every row
-    once, with the start of its arrival hour, in a Parquet table."""
+def replay_backfill(spark: SparkSession, folder: str, run: str | None = None,
+                    slice_hours: int = SLICE_HOURS) -> DataFrame:
+    """Replay the stored purchases as a stream, arrival hours in ascending order, and land every
+    row once, with the start of its arrival hour, in a Parquet table. With a fixed folder ``run`` a
+    later call adds the hours that have come since, and no copies."""
     use_utc(spark)
-    work = run_folder(spark, "purchases_replay_backfill")
+    work = run or run_folder(spark, "purchases_replay_backfill")
     purchases = read_table(spark, folder, "purchases")
-    batch_hour = F.date_trunc("hour", "received")
-    staged = stage_batches(purchases, batch_hour, f"{work}/staged")
-    stream = replay_stream(spark, staged, purchases.schema, max_files_per_trigger)
-    return appended_result(spark, "purchases_replay_backfill", stream, f"{work}/landed")
+    landed = lambda stream: appended_result(spark, "purchases_replay_backfill", stream, f"{work}/landed")
+    replay(purchases, "received", f"{work}/slices", landed, slice_hours=slice_hours)
+    return read_or_empty(spark, f"{work}/landed/result",
+                         purchases.schema.add("batch_hour", T.TimestampType()))
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.
