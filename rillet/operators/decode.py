@@ -143,17 +143,20 @@ def decode_stocks(lines: DataFrame, value: str = "value") -> Decoded:
     return Decoded(valid, parsed.where(~F.col(OK)).select(*others, value))
 
 
+def parse_timed_events(lines: DataFrame, value: str = "value", name: str = "colour") -> DataFrame:
+    """``epochMillis,name``: milliseconds as ASCII digits, a non-empty name kept as written. Every
+    line stays, with its raw value; one that does not parse has no event time and no name."""
+    f = fields(value, ",")
+    event_time = time.millis_to_time(numbers.parse_long(F.get(f, 0), numbers.DIGITS))
+    ok = F.coalesce((F.size(f) == 2) & event_time.isNotNull() & (F.get(f, 1) != ""), F.lit(False))
+    return lines.select("*", F.when(ok, event_time).alias("event_time"), F.when(ok, F.get(f, 1)).alias(name))
+
+
 def decode_timed_events(lines: DataFrame, value: str = "value",
                         name: str = "colour") -> Decoded:
-    """``epochMillis,name``: milliseconds as ASCII digits, a non-empty name kept as written."""
-    f = fields(value, ",")
-    millis = numbers.parse_long(F.get(f, 0), numbers.DIGITS)
-    event_time = time.millis_to_time(millis)
+    """The lines that :func:`parse_timed_events` can read, and the others with their raw value."""
     others = [c for c in lines.columns if c != value]
-    parsed = lines.select(
-        *others, F.col(value), event_time.alias("event_time"), F.get(f, 1).alias(name),
-        F.coalesce((F.size(f) == 2) & event_time.isNotNull() & (F.get(f, 1) != ""),
-                   F.lit(False)).alias(OK))
+    parsed = parse_timed_events(lines, value, name).withColumn(OK, F.col("event_time").isNotNull())
     return _split(parsed, [*others, "event_time", name], [*others, value])
 
 

@@ -1,12 +1,9 @@
 """Per-key state machines for device buckets and click sessions.
 
-Each machine is written once as a small pandas step over one key's rows, and used two ways:
-
-* live, through ``applyInPandasWithState``: Spark hands each key's rows of a micro-batch
-  and its stored state to the step, and stores the new state;
-* as a backfill over stored history, where the same step runs inside ``applyInPandas`` over
-  rows first aggregated per key, batch and bucket, so a key's group grows with its time
-  span and not with its number of readings.
+Each machine is a small pandas step over one key's rows, run through ``applyInPandasWithState``:
+Spark hands each key's rows of a micro-batch and its stored state to the step, and stores the new
+state. Stored history goes through the same machines in ordered slices
+(:mod:`rillet.sources.replay`), so a key's group is never larger than its part of a slice.
 
 Buckets are epoch-aligned 5-minute spans in epoch milliseconds; their reported end is
 inclusive, ``start + 299999``.
@@ -111,42 +108,22 @@ def expiry_step(open_buckets: dict, rows: pd.DataFrame) -> list[tuple[int, float
 EXPIRY_OUT = T.StructType([*BUCKET_SUMS.fields, T.StructField("batch_hour", T.TimestampType())])
 
 
-def backfill_expiry(per_batch: DataFrame) -> DataFrame:
-    """Stored history to emitted buckets. ``per_batch`` has one row per device, batch
-    (``batch_hour``) and bucket with ``total``; each device's batches are replayed in order
-    through :func:`expiry_step`."""
-
-    def replay(rows: pd.DataFrame) -> pd.DataFrame:
-        open_buckets: dict = {}
-        out = []
-        device = rows["device_id"].iloc[0]
-        for batch_hour, batch in rows.sort_values("batch_hour").groupby("batch_hour", sort=True):
-            for start, total in expiry_step(open_buckets, batch):
-                out.append((device, start, start + BUCKET_MS - 1, total, batch_hour))
-        return pd.DataFrame(out, columns=EXPIRY_OUT.fieldNames())
-
-    return per_batch.groupBy("device_id").applyInPandas(replay, EXPIRY_OUT)
-
-
 def live_expiry(readings: DataFrame, batch_time: str = "batch_hour") -> DataFrame:
-    """Decoded readings (a stream, one micro-batch per arrival interval) to emitted buckets,
-    with a per-device map of open bucket sums kept across batches. Every row carries the
-    arrival interval of its micro-batch in ``batch_time``."""
+    """Decoded readings (a stream) to emitted buckets, with a per-device map of open bucket sums
+    kept across micro-batches. Every row carries its arrival interval in ``batch_time``; a
+    micro-batch may hold several whole intervals, which are taken in order."""
 
     def step(key, chunks, state: GroupState):
         rows = _concat(chunks)
         open_buckets = dict(state.get[0]) if state.exists and state.get[0] else {}
-        per_bucket = rows.groupby("bucket", as_index=False)["metric"].sum(min_count=0)
-        per_bucket = per_bucket.rename(columns={"metric": "total"})
-        emitted = expiry_step(open_buckets, per_bucket)
+        per_bucket = (rows.groupby([batch_time, "bucket"], as_index=False)["metric"].sum()
+                      .rename(columns={"metric": "total"}))
+        out = [(key[0], start, start + BUCKET_MS - 1, total, interval)
+               for interval, batch in per_bucket.groupby(batch_time, sort=True)
+               for start, total in expiry_step(open_buckets, batch)]
         state.update((open_buckets,))
-        if emitted:
-            hour = rows[batch_time].max()
-            yield pd.DataFrame({"device_id": [key[0]] * len(emitted),
-                                "window_start": [s for s, _ in emitted],
-                                "window_end": [s + BUCKET_MS - 1 for s, _ in emitted],
-                                "sum": [v for _, v in emitted],
-                                "batch_hour": [hour] * len(emitted)})
+        if out:
+            yield pd.DataFrame(out, columns=EXPIRY_OUT.fieldNames())
 
     ms = F.unix_millis("event_time")
     prepared = readings.select("device_id", (ms - F.pmod(ms, F.lit(BUCKET_MS))).alias("bucket"),

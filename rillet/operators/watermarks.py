@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def running_max_before(df: DataFrame, partition: list[str], order: str, value: str,
                        block: Column) -> DataFrame:
     """Adds ``max_before``: the largest ``value`` over rows earlier in ``order`` within
@@ -41,13 +40,14 @@ def running_max_before(df: DataFrame, partition: list[str], order: str, value: s
 
 
 def batch_watermarks(rows: DataFrame, batch: str, event: str, delay_seconds: int,
-                     block: str = "day") -> DataFrame:
+                     block: str = "day", left_before: int | None = None) -> DataFrame:
     """One row per batch of ``rows`` (a batch holds all rows with one value of ``batch``;
     ``event`` may be null for rows without a usable event time).
 
     Columns: the batch, ``rows`` (rows with an event time), ``min_event``, ``max_event``,
     ``watermark_in_force`` (largest event time of all earlier batches minus the delay, null
-    for none) and ``watermark`` (the same including this batch).
+    for none) and ``watermark`` (the same including this batch). ``left_before`` is the watermark,
+    in epoch microseconds, that batches before all of these ones have left.
     """
     delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     per_batch = rows.groupBy(batch).agg(F.count(event).alias("rows"),
@@ -55,7 +55,8 @@ def batch_watermarks(rows: DataFrame, batch: str, event: str, delay_seconds: int
                                         F.max(event).alias("max_event"))
     scanned = running_max_before(per_batch, [], batch, "max_event",
                                  F.date_trunc(block, F.col(batch)))
+    left = F.timestamp_micros(F.lit(left_before).cast("bigint"))
     return scanned.select(
         batch, "rows", "min_event", "max_event",
-        (F.col("max_before") - delay).alias("watermark_in_force"),
-        (F.greatest("max_before", "max_event") - delay).alias("watermark"))
+        F.greatest(F.col("max_before") - delay, left).alias("watermark_in_force"),
+        F.greatest(F.greatest("max_before", "max_event") - delay, left).alias("watermark"))

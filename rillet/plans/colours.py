@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.decode import decode_timed_events
-from rillet.operators.watermarks import batch_watermarks
+from rillet.operators.decode import decode_timed_events, parse_timed_events
 from rillet.plans.common import appended_result
-from rillet.session import use_utc
+from rillet.session import run_folder, use_utc
+from rillet.sources.replay import ARRIVAL_HOUR, replay
 from rillet.sources.tables import read_stream, read_table
+from rillet.streaming.lateness import LATE, PROGRESS, LatenessGate
+from rillet.streaming.run import start_foreach_batch
 
 WINDOW = "2 seconds"
 DELAY_SECONDS = 2
@@ -32,45 +34,55 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return decode_timed_events(read_table(spark, folder, "colour_lines")).quarantine
 
 
-def judged_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Every valid line with its window and the watermark in force for its batch, plus the
-    per-batch watermark table."""
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the second of its arrival; lines that don't parse have no event time."""
+    return parse_timed_events(lines).withColumn("batch_second", F.date_trunc("second", "arrived"))
+
+
+def counts_in_time(lines: DataFrame) -> DataFrame:
+    """Lines per window and colour, with the largest event time in each."""
+    return (lines.groupBy(F.window("event_time", WINDOW).alias("w"), "colour")
+            .agg(F.max("event_time").alias("event_time"), F.count("*").alias("count")).drop("w"))
+
+
+def judge_lines(spark: SparkSession, folder: str, work: str) -> tuple[LatenessGate, DataFrame]:
+    """Stream the stored lines in order of arrival through a 2-second watermark. One pass lands the
+    counts of lines in time, the late and the unusable lines and the progress under ``work``."""
     use_utc(spark)
-    lines = read_table(spark, folder, "colour_lines").withColumn(
-        "batch_second", F.date_trunc("second", "arrived"))
-    decoded = decode_timed_events(lines).valid
-    every_line = lines.join(decoded.select("line_id", "event_time"), "line_id", "left")
-    marks = batch_watermarks(every_line, "batch_second", "event_time", DELAY_SECONDS)
-    w = F.window("event_time", WINDOW)
-    judged = (decoded.join(marks.select("batch_second", "watermark_in_force"), "batch_second")
-              .select("line_id", "event_time", "colour", "batch_second", "watermark_in_force",
-                      w.start.alias("window_start"), w.end.alias("window_end"))
-              .withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark_in_force"),
-                                             F.lit(False))))
-    return judged, marks
+    table = read_table(spark, folder, "colour_lines")
+    late = F.window("event_time", WINDOW).end <= F.col("watermark_in_force")
+    gate = LatenessGate(spark, f"{work}/judged", "batch_second", DELAY_SECONDS, late, counts_in_time)
+    replay(table, "arrived", f"{work}/slices", lambda stream: start_foreach_batch(
+        parsed_lines(stream), gate.take, checkpoint=f"{work}/judging"))
+    return gate, parsed_lines(table.withColumn(ARRIVAL_HOUR, F.col("arrived")))
 
 
-def window_counts(spark: SparkSession, folder: str) -> DataFrame:
+def window_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Lines per colour and 2-second window, each window emitted once when the watermark
     passes its end; late lines are not counted."""
-    judged, marks = judged_lines(spark, folder)
-    # The final watermark as a scalar subquery; null with no lines, and then no window.
-    final = marks.agg(F.max("watermark")).scalar()
-    return (judged.where(~F.col("late") & (F.col("window_end") <= final))
-            .groupBy("window_start", "window_end", "colour").count())
+    work = run or run_folder(spark, "colour_window_counts")
+    gate, lines = judge_lines(spark, folder, work)
+    w = F.window("event_time", WINDOW)
+    closed = (gate.kept_stream(lines).withWatermark("event_time", f"{DELAY_SECONDS} seconds")
+              .groupBy(w.alias("w"), "colour").agg(F.sum("count").alias("count"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "colour", "count"))
+    return appended_result(spark, "colour_window_counts", closed, f"{work}/closed")
 
 
-def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+def late_rows(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The lines dropped as too late, with the start of the window they missed."""
-    judged, _ = judged_lines(spark, folder)
-    return judged.where("late").select("line_id", "event_time", "colour", "window_start")
+    gate, lines = judge_lines(spark, folder, run or run_folder(spark, "colour_late_rows"))
+    return gate.read(LATE, lines).select("line_id", "event_time", "colour",
+                                         F.window("event_time", WINDOW).start.alias("window_start"))
 
 
-def event_time_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """One metrics row per arrival batch: valid lines, least and greatest event time, and the
-    watermark after the batch (unchanged by a batch without valid lines)."""
-    _, marks = judged_lines(spark, folder)
-    return marks.select("batch_second", "rows", "min_event", "max_event", "watermark")
+def event_time_progress(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """One metrics row per arrival second: valid lines, least and greatest event time, and the
+    watermark after it (unchanged by a second without valid lines). The rows are stored by the
+    micro-batch that held the lines."""
+    gate, lines = judge_lines(spark, folder, run or run_folder(spark, "colour_event_time_progress"))
+    return gate.read(PROGRESS, lines).drop("watermark_in_force")
 
 
 def watermarked_window_counts(lines: DataFrame, window: str = WINDOW,

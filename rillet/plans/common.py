@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rillet.session import run_folder
+from rillet.sources.folders import read_or_empty
+from rillet.sources.replay import replay
 from rillet.streaming.run import start_foreach_batch, start_query
 from rillet.streaming.sinks import KeyedTable, ResultTable
 
@@ -42,18 +43,20 @@ def appended_result(spark: SparkSession, job: str, stream: DataFrame,
     return read_or_empty(spark, path, stream.schema)
 
 
+def replayed_result(spark: SparkSession, job: str, table: DataFrame, arrival: str,
+                    plan: Callable[[DataFrame], DataFrame], schema: T.StructType, run: str | None = None,
+                    **slices) -> DataFrame:
+    """Replay ``table`` in order of ``arrival`` through the append-mode query ``plan`` and read back
+    all that it has emitted. With a fixed folder ``run`` a later call goes on with its state."""
+    work = run or run_folder(spark, job)
+    replay(table, arrival, f"{work}/slices",
+           lambda stream: appended_result(spark, job, plan(stream), f"{work}/landed"), **slices)
+    return read_or_empty(spark, f"{work}/landed/result", schema)
+
+
 def delivered(spark: SparkSession, path: str, schema: T.StructType, sent: DataFrame) -> DataFrame:
     """The JSON records that executors delivered to ``path``. Nothing there is an error unless
     nothing was ``sent``: it means that the executors wrote where others cannot read."""
     if sent.isEmpty():
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
-                  fmt: str = "parquet") -> DataFrame:
-    """The table at ``path``, or an empty one with ``schema`` when nothing was written."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.time import bucket_start_ms
+from rillet.functions.time import bucket_start_ms, parse_event_time
 from rillet.operators.decode import decode_readings
-from rillet.operators.state import BUCKET_MS, backfill_expiry, live_rollover
-from rillet.operators.watermarks import batch_watermarks, running_max_before
-from rillet.plans.common import appended_result, updated_result
+from rillet.operators.state import BUCKET_MS, BUCKET_SUMS, EXPIRY_OUT, live_expiry, live_rollover
+from rillet.operators.watermarks import running_max_before
+from rillet.plans.common import appended_result, replayed_result, updated_result
 from rillet.session import run_folder, use_utc
+from rillet.sources.replay import ARRIVAL_HOUR, SLICE_HOURS, replay
 from rillet.sources.tables import read_stream, read_table
+from rillet.streaming.lateness import LATE, LatenessGate
 from rillet.streaming.run import start_foreach_batch
 from rillet.streaming.sinks import KeyedTable
 
@@ -62,44 +64,54 @@ def running_sums(spark: SparkSession, folder: str) -> DataFrame:
                           ["device_id", "window_start"])
 
 
-def judged_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readings in hourly arrival batches under a 1-day watermark: each row with
-    ``batch_hour``, ``watermark_in_force`` (the watermark left by the earlier batches) and
-    ``late`` (its event time is below that watermark, so a live query drops it); and the
-    per-batch watermark table."""
-    hourly = readings.withColumn("batch_hour", F.date_trunc("hour", "received"))
-    marks = batch_watermarks(hourly, "batch_hour", "event_time", DELAY_SECONDS)
-    judged = (hourly.join(marks.select("batch_hour", "watermark_in_force"), "batch_hour")
-              .withColumn("late", F.coalesce(F.col("event_time") < F.col("watermark_in_force"),
-                                             F.lit(False))))
-    return judged, marks
-
-
-def closed_sums_of(readings: DataFrame) -> DataFrame:
-    """Buckets emitted under a 1-day watermark over hourly arrival batches: a reading below
-    the watermark in force for its batch is dropped, and a bucket is emitted once the final
-    watermark has passed its inclusive end."""
-    judged, marks = judged_readings(readings)
-    # The final watermark as a scalar subquery: one value, computed inside the same query.
-    # With no readings it is null and no bucket is emitted.
-    final = marks.agg(F.max("watermark")).scalar()
-    kept = judged.where(~F.col("late")).drop("late", "watermark_in_force")
-    return (bucket_sums(kept).where(F.col("window_end") * 1000 < F.unix_micros(final))
-            .select(*BUCKET_COLUMNS))
+def parsed_readings(readings: DataFrame) -> DataFrame:
+    """Every reading with the hour of its arrival; those without a usable time have no event time."""
+    return (readings.withColumn("event_time", parse_event_time("reading_time"))
+            .withColumn(ARRIVAL_HOUR, F.date_trunc("hour", "received")))
+
+
+def sums_in_time(readings: DataFrame) -> DataFrame:
+    """Metric sums per device and bucket, with the largest event time in each."""
+    return (with_bucket(readings).groupBy("device_id", "window_start")
+            .agg(F.max("event_time").alias("event_time"), F.sum("metric").alias("sum")).drop("window_start"))
+
 
+def judge_readings(spark: SparkSession, folder: str, work: str) -> tuple[LatenessGate, DataFrame]:
+    """Stream the stored readings in order of arrival through a 1-day watermark that moves every
+    arrival hour. One pass lands the sums of readings in time, the late and the unusable ones."""
+    use_utc(spark)
+    table = read_table(spark, folder, "readings")
+    gate = LatenessGate(spark, f"{work}/judged", ARRIVAL_HOUR, DELAY_SECONDS,
+                        F.col("event_time") < F.col("watermark_in_force"), sums_in_time)
+    replay(table, "received", f"{work}/slices", lambda stream: start_foreach_batch(
+        parsed_readings(stream), gate.take, checkpoint=f"{work}/judging"))
+    return gate, parsed_readings(table)
+
+
+def closed_buckets(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """A stream of bucket sums, each emitted once and forgotten when the watermark passes it."""
+    gate, readings = judge_readings(spark, folder, work)
+    start = F.unix_millis("w.start")
+    return (gate.kept_stream(readings).withWatermark("event_time", f"{DELAY_SECONDS} seconds")
+            .groupBy(F.window("event_time", f"{BUCKET_MS // 1000} seconds").alias("w"), "device_id")
+            .agg(F.sum("sum").alias("sum"))
+            .select("device_id", start.alias("window_start"), (start + BUCKET_MS - 1).alias("window_end"), "sum"))
 
-def closed_sums(spark: SparkSession, folder: str) -> DataFrame:
+
+def closed_sums(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per device and bucket, the sum emitted once when a 1-day watermark passes it."""
-    return closed_sums_of(valid_readings(spark, folder))
+    work = run or run_folder(spark, "device_bucket_closed_sums")
+    return appended_result(spark, "device_bucket_closed_sums", closed_buckets(spark, folder, work),
+                           f"{work}/closed")
 
 
-def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+def late_readings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The readings a 1-day watermark drops as too late: their event time is below the
-    watermark in force when their arrival-hour batch ran, so they never reach their bucket.
+    watermark in force when their arrival hour came, so they never reach their bucket.
     Each row keeps its reading, the watermark it missed and its bucket; repeated deliveries
     are listed each time."""
-    judged, _ = judged_readings(valid_readings(spark, folder))
-    return (with_bucket(judged.where(F.col("late")))
+    gate, readings = judge_readings(spark, folder, run or run_folder(spark, "device_bucket_closed_sums_late"))
+    return (with_bucket(gate.read(LATE, readings))
             .select("reading_id", "device_id", "event_time", "metric", "received",
                     F.col("watermark_in_force").alias("watermark"), "window_start",
                     (F.col("window_start") + F.lit(BUCKET_MS - 1)).alias("window_end")))
@@ -122,12 +134,12 @@ def rollover_of(readings: DataFrame, block_size: int = 1 << 16) -> DataFrame:
             .select(*BUCKET_COLUMNS))
 
 
-def rollover(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings streamed through a per-device state that holds the open bucket; a reading in
-    a later bucket emits the open one."""
+def rollover(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Readings streamed in order of arrival through a per-device state that holds the open
+    bucket; a reading in a later bucket emits the open one."""
     use_utc(spark)
-    stream = live_rollover(decode_readings(read_stream(spark, folder, "readings")).valid)
-    return appended_result(spark, "device_bucket_rollover", stream)
+    return replayed_result(spark, "device_bucket_rollover", read_table(spark, folder, "readings"), "received",
+                           lambda stream: live_rollover(decode_readings(stream).valid), BUCKET_SUMS, run)
 
 
 def rollover_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,20 +147,20 @@ def rollover_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return rollover_of(valid_readings(spark, folder))
 
 
-def expiry_of(readings: DataFrame) -> DataFrame:
-    """Expiry over hourly arrival batches: per device, open bucket sums are kept, and a
-    bucket is emitted and removed when a batch holds a reading of that device two or more
-    buckets later. Rows are first summed per device, hour and bucket."""
-    per_batch = (with_bucket(readings)
-                 .groupBy("device_id", F.date_trunc("hour", "received").alias("batch_hour"),
-                          F.col("window_start").alias("bucket"))
-                 .agg(F.coalesce(F.sum("metric"), F.lit(0.0)).alias("total")))
-    return backfill_expiry(per_batch)
+def hourly_bucket_sums(readings: DataFrame) -> DataFrame:
+    """Valid readings summed per device, arrival hour and bucket, 0 where all metrics are null."""
+    bucket = F.timestamp_millis(bucket_start_ms("event_time", BUCKET_MS))
+    return (decode_readings(readings).valid
+            .groupBy("device_id", ARRIVAL_HOUR, bucket.alias("event_time"))
+            .agg(F.coalesce(F.sum("metric"), F.lit(0.0)).alias("metric")))
 
 
-def expiry(spark: SparkSession, folder: str) -> DataFrame:
-    """Per device, buckets emitted and evicted two or more buckets later, by arrival hour."""
-    return expiry_of(valid_readings(spark, folder))
+def expiry(spark: SparkSession, folder: str, run: str | None = None, slice_hours: int = SLICE_HOURS) -> DataFrame:
+    """Per device, buckets emitted and evicted two or more buckets later, by arrival hour. Slices
+    are summed before they are streamed, so a busy device brings no more rows than it has buckets."""
+    use_utc(spark)
+    return replayed_result(spark, "device_bucket_expiry", read_table(spark, folder, "readings"), "received",
+                           live_expiry, EXPIRY_OUT, run, prepare=hourly_bucket_sums, slice_hours=slice_hours)
 
 
 def daily_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -163,16 +175,13 @@ def daily_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) ->
                     F.col("q")[1].alias("approx_p95"), "readings"))
 
 
-def closed_sums_keyed_store(spark: SparkSession, folder: str) -> DataFrame:
+def closed_sums_keyed_store(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Closed bucket sums landed per batch in a table keyed by device and bucket; a batch
     written again replaces its rows, so the table holds one row per key."""
-    work = run_folder(spark, "device_bucket_sums_keyed_store")
-    table = KeyedTable(spark, f"{work}/table", ["device_id", "window_start"])
-    closed = closed_sums(spark, folder)
-    staged = f"{work}/closed"
-    closed.write.parquet(staged)
-    stream = spark.readStream.schema(closed.schema).parquet(staged)
-    start_foreach_batch(stream, table.upsert, checkpoint=f"{work}/checkpoint")
+    work = run or run_folder(spark, "device_bucket_sums_keyed_store")
+    closed = closed_buckets(spark, folder, work)
+    table = KeyedTable(spark, f"{work}/table", ["device_id", "window_start"], schema=closed.schema)
+    start_foreach_batch(closed, table.upsert, checkpoint=f"{work}/checkpoint")
     return table.read().select(*BUCKET_COLUMNS)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from rillet.functions.text import full_upper, utf8_text
 from rillet.operators.decode import decode_clicks, decode_json, decode_json_inferred
 from rillet.operators.rolling import mean_of_last
-from rillet.operators.state import live_rolling_average
-from rillet.plans.common import appended_result
+from rillet.operators.state import ROLLING_OUT, live_rolling_average
+from rillet.plans.common import appended_result, replayed_result
 from rillet.schemas import CAR_JSON
-from rillet.session import run_folder
+from rillet.session import run_folder, use_utc
 from rillet.sources.tables import read_stream, read_table
 from rillet.streaming.delivery import publish
 
@@ -74,12 +74,14 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return clicks_of(read_table(spark, folder, "messages")).quarantine
 
 
-def rolling_average(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+def rolling_average(spark: SparkSession, folder: str, n: int = 3, run: str | None = None) -> DataFrame:
     """Per session, the mean of its last ``n`` click durations for every click from the
-    ``n``-th on, streamed with per-session state across batches."""
-    clicks = clicks_of(read_stream(spark, folder, "messages")).valid
-    return appended_result(spark, "response_time_rolling_average",
-                           live_rolling_average(clicks, n))
+    ``n``-th on, streamed in order of arrival with per-session state across batches. With a fixed
+    folder ``run`` a later call goes on with the sessions' last clicks."""
+    use_utc(spark)
+    return replayed_result(spark, "response_time_rolling_average", read_table(spark, folder, "messages"),
+                           "msg_time", lambda stream: live_rolling_average(clicks_of(stream).valid, n),
+                           ROLLING_OUT, run)
 
 
 def rolling_average_backfill(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:

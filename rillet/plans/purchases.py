@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from rillet.operators.ranking import best_per_group
 from rillet.operators.windows import widen_panes as widen
-from rillet.plans.common import appended_result, complete_result, read_or_empty, updated_result
-from rillet.session import run_folder, use_utc
-from rillet.sources.replay import SLICE_HOURS, replay
+from rillet.plans.common import appended_result, complete_result, replayed_result, updated_result
+from rillet.session import use_utc
+from rillet.sources.replay import SLICE_HOURS
 from rillet.schemas import PURCHASES
 from rillet.sources.tables import read_json_stream, read_stream, read_table
 
@@ -139,12 +139,9 @@ def replay_backfill(spark: SparkSession, folder: str, run: str | None = None,
     row once, with the start of its arrival hour, in a Parquet table. With a fixed folder ``run`` a
     later call adds the hours that have come since, and no copies."""
     use_utc(spark)
-    work = run or run_folder(spark, "purchases_replay_backfill")
     purchases = read_table(spark, folder, "purchases")
-    landed = lambda stream: appended_result(spark, "purchases_replay_backfill", stream, f"{work}/landed")
-    replay(purchases, "received", f"{work}/slices", landed, slice_hours=slice_hours)
-    return read_or_empty(spark, f"{work}/landed/result",
-                         purchases.schema.add("batch_hour", T.TimestampType()))
+    return replayed_result(spark, "purchases_replay_backfill", purchases, "received", lambda stream: stream,
+                           purchases.schema.add("batch_hour", T.TimestampType()), run, slice_hours=slice_hours)
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.

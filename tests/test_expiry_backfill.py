@@ -1,4 +1,4 @@
-"""The stored-history form of bucket expiry equals a plain replay: per device, arrival hours
+"""Bucket expiry streamed over stored history equals a plain replay, however it is sliced: per device, arrival hours
 are taken in order; each hour's readings are summed per 5-minute bucket (a bucket whose
 metrics are all null counts 0) and added to the open buckets; then every open bucket that a
 bucket of this hour follows by more than one bucket width is emitted, with that hour."""
@@ -50,16 +50,17 @@ def _brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("seed", [3, 11])
-def test_expiry_backfill_equals_replay(spark, seed):
+@pytest.mark.parametrize("seed, slice_hours", [(3, 3), (3, 1000), (11, 5)])
+def test_streamed_expiry_equals_replay(spark, tmp_path, seed, slice_hours):
     use_utc(spark)
     rows = _readings(seed)
-    df = (spark.createDataFrame(rows, "reading_id long, device_id string, event_s long, "
-                                      "metric double, received_s long")
-          .select("reading_id", "device_id", F.timestamp_seconds("event_s").alias("event_time"),
-                  "metric", F.timestamp_seconds("received_s").alias("received")))
-    got = devices.expiry_of(df).select("device_id", "window_start", "window_end", "sum",
-                                       F.unix_seconds("batch_hour").alias("hour"))
+    (spark.createDataFrame(rows, "reading_id long, device_id string, event_s long, metric double, received_s long")
+     .select("reading_id", "device_id",
+             F.date_format(F.timestamp_seconds("event_s"), "yyyy-MM-dd HH:mm:ss").alias("reading_time"),
+             "metric", F.timestamp_seconds("received_s").alias("received"))
+     .write.parquet(f"{tmp_path}/readings.parquet"))
+    got = devices.expiry(spark, str(tmp_path), slice_hours=slice_hours).select(
+        "device_id", "window_start", "window_end", "sum", F.unix_seconds("batch_hour").alias("hour"))
     got_rows = [tuple(r) for r in got.collect()]
     assert len(got_rows) == len(set(got_rows))
     assert set(got_rows) == _brute_force(rows)
