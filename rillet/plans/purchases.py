@@ -141,7 +141,7 @@ def replay_backfill(spark: SparkSession, folder: str, run: str | None = None,
     use_utc(spark)
     purchases = read_table(spark, folder, "purchases")
     return replayed_result(spark, "purchases_replay_backfill", purchases, "received", lambda stream: stream,
-                           purchases.schema.add("batch_hour", T.TimestampType()), run, slice_hours=slice_hours)
+                           T.StructType([*PURCHASES, T.StructField("batch_hour", T.TimestampType())]), run, slice_hours=slice_hours)
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.

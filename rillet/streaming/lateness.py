@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators.watermarks import batch_watermarks
 from rillet.sources.folders import finished_folders, read_or_empty
@@ -68,8 +69,9 @@ class LatenessGate:
     def read(self, output: str, like: DataFrame) -> DataFrame:
         """``LATE``, ``UNUSABLE`` or ``PROGRESS`` rows of all micro-batches; ``like`` is the feed."""
         marks = batch_watermarks(like, self.interval, "event_time", self.delay_seconds, self.block)
-        schema = {UNUSABLE: like, PROGRESS: marks, KEPT: self.summary(like)}.get(output)
-        schema = schema.schema if schema is not None else like.schema.add(marks.schema["watermark_in_force"])
+        same = {UNUSABLE: like, PROGRESS: marks, KEPT: self.summary(like)}.get(output)
+        schema = same.schema if same is not None else T.StructType(
+            [*like.schema, marks.schema["watermark_in_force"]])
         return read_or_empty(self.spark, f"{self.folder}/{output}/*", schema)
 
     def kept_stream(self, like: DataFrame) -> DataFrame:
