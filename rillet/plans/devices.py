@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rillet.functions.time import bucket_start_ms, parse_event_time
 from rillet.operators.decode import decode_readings
+from rillet.operators.selection import medians
 from rillet.operators.state import BUCKET_MS, BUCKET_SUMS, EXPIRY_OUT, live_expiry, live_rollover
 from rillet.operators.watermarks import running_max_before
 from rillet.plans.common import appended_result, replayed_result, updated_result
-from rillet.session import run_folder, use_utc
+from rillet.session import checkpoint_root, run_folder, use_utc
 from rillet.sources.replay import ARRIVAL_HOUR, SLICE_HOURS, replay
 from rillet.sources.tables import read_stream, read_table
 from rillet.streaming.lateness import LATE, LatenessGate
@@ -175,6 +176,22 @@ def daily_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) ->
                     F.col("q")[1].alias("approx_p95"), "readings"))
 
 
+def metric_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far outside what their own device usually reports: more than 10 times as far from
+    its median as half of its readings are. Each reading counts once."""
+    checkpoint_root(spark)
+    metric = F.col("metric")
+    readings = (valid_readings(spark, folder).where(metric.isNotNull() & ~F.isnan(metric) & (F.abs(metric) < float("inf")))
+                .select("reading_id", "device_id", "event_time", "metric").dropDuplicates(["reading_id"]).checkpoint())
+    by_device = lambda rows, found: rows.join(
+        found.withColumnRenamed("device_id", "_device"), F.col("device_id").eqNullSafe(F.col("_device"))).drop("_device")
+    usual = by_device(readings, medians(readings, "device_id", "metric").withColumnRenamed("median", "usual"))
+    distances = usual.withColumn("distance", F.abs(metric - F.col("usual"))).checkpoint()
+    spread = medians(distances, "device_id", "distance").withColumnRenamed("median", "spread")
+    return (by_device(distances, spread).where(F.col("distance") > 10 * F.col("spread"))
+            .select("reading_id", "device_id", "event_time", "metric", "usual", "spread"))
+
+
 def closed_sums_keyed_store(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Closed bucket sums landed per batch in a table keyed by device and bucket; a batch
     written again replaces its rows, so the table holds one row per key."""
@@ -236,3 +253,10 @@ sums AS (
   WHERE max_before IS NULL OR window_start >= max_before GROUP BY device_id, window_start)
 SELECT device_id, window_start, window_start + 299999 AS window_end, sum FROM sums s
 WHERE window_start < (SELECT max(window_start) FROM sums t WHERE t.device_id = s.device_id)"""
+METRIC_SPIKES_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT ON (reading_id) reading_id, device_id, event_time, metric FROM ({VALID_READINGS_SQL})
+  WHERE metric IS NOT NULL AND isfinite(metric)),
+usual AS (SELECT *, median(metric) OVER (PARTITION BY device_id) AS usual FROM once),
+spread AS (SELECT *, median(abs(metric - usual)) OVER (PARTITION BY device_id) AS spread FROM usual)
+SELECT * FROM spread WHERE abs(metric - usual) > 10 * spread"""

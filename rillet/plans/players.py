@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.decode import decode_json_like
 from rillet.operators.joins import outer_stream_join
 from rillet.plans.common import appended_result
 from rillet.sources.tables import read_stream, read_table
@@ -107,6 +108,19 @@ def stream_outer(spark: SparkSession, players: DataFrame, bands: DataFrame,
                            joined.select(*JOINED, "player_arrived", "band_arrived"), folder)
 
 
+def guitars_from_json(spark: SparkSession, lines: str, folder: str, run: str | None = None) -> DataFrame:
+    """Players streamed from the JSON lines in the folder ``lines``, decoded with the stored player
+    table's schema, with every guitar that they play: one row per entry of a player's list, in place.
+    An unknown or null guitar has no type, make and model."""
+    players = decode_json_like(spark.readStream.text(lines), "value", read_table(spark, folder, "players"))
+    entries = players.select(F.col("id").alias("player_id"), F.col("name").alias("player_name"),
+                             F.posexplode("guitars").alias("position", "guitar_id"))
+    guitars = read_table(spark, folder, "guitars").withColumnRenamed("id", "guitar_id")
+    found = entries.join(guitars, "guitar_id", "left").select(
+        "player_id", "player_name", (F.col("position") + 1).alias("position"), "guitar_id", "guitar_type", "make", "model")
+    return appended_result(spark, "player_guitars_json_stream", found, run)
+
+
 # Reference SQL (DuckDB dialect) over the stored feeds.
 _PLAYER_BAND_COLUMNS = ("p.id AS player_id, p.name AS player_name, b.id AS band_id, "
                         "b.name AS band_name, b.hometown, b.year")
@@ -122,3 +136,8 @@ PLAYERS_WITH_BAND_SQL = ("SELECT id, name, band FROM players p "
                          "WHERE EXISTS (SELECT 1 FROM bands b WHERE b.id = p.band)")
 PLAYERS_WITHOUT_BAND_SQL = ("SELECT id, name, band FROM players p "
                             "WHERE NOT EXISTS (SELECT 1 FROM bands b WHERE b.id = p.band)")
+PLAYED_GUITARS_SQL = """
+WITH entries AS (SELECT id, name, unnest(guitars) AS guitar_id, generate_subscripts(guitars, 1) AS position FROM players)
+SELECT e.id AS player_id, e.name AS player_name, e.position::INTEGER AS position, e.guitar_id, g.guitar_type, g.make,
+       g.model
+FROM entries e LEFT JOIN guitars g ON g.id = e.guitar_id"""

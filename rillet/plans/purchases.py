@@ -8,17 +8,19 @@ so each purchase is aggregated once instead of 24 times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.operators.ranking import best_per_group
 from rillet.operators.windows import widen_panes as widen
 from rillet.plans.common import appended_result, complete_result, replayed_result, updated_result
-from rillet.session import use_utc
+from rillet.session import run_folder, use_utc
+from rillet.sources.folders import finished_folders
 from rillet.sources.replay import SLICE_HOURS
 from rillet.schemas import PURCHASES
 from rillet.sources.tables import read_json_stream, read_stream, read_table
+from rillet.streaming.sinks import ResultTable
 
 def leaderboard_order() -> list:
     """Window start, then total quantity (largest first, nulls last), then item (a null
@@ -144,6 +146,39 @@ def replay_backfill(spark: SparkSession, folder: str, run: str | None = None,
                            T.StructType([*PURCHASES, T.StructField("batch_hour", T.TimestampType())]), run, slice_hours=slice_hours)
 
 
+def unusable() -> Column:
+    """Whether no item total can use a purchase: its time, quantity or item is missing."""
+    return F.col("time").isNull() | F.col("quantity").isNull() | F.coalesce(F.trim("item") == "", F.lit(True))
+
+
+def with_one_spelling(purchases: DataFrame) -> DataFrame:
+    """Usable purchases with each item in its most frequent spelling, then the smallest one. Names
+    that differ in case or outer spaces mean the same item."""
+    named = purchases.withColumn("item", F.trim("item")).withColumn("_item", F.lower("item"))
+    spellings = named.groupBy("_item", "item").count()
+    best = spellings.groupBy("_item").agg(F.min_by("item", F.struct(-F.col("count"), "item")).alias("_spelling"))
+    return (named.join(best, "_item").withColumn("item", F.col("_spelling")).select(*purchases.columns))
+
+
+def land_ledger(purchases: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Write every purchase once, to a clean table or to a quarantine table with its original
+    columns, and read both back. Another run into the same folder replaces both tables."""
+    spark = purchases.sparkSession
+    once = purchases.dropDuplicates(["purchase_id"])
+    landed = []
+    for name, rows in (("clean", with_one_spelling(once.where(~unusable()))), ("quarantine", once.where(unusable()))):
+        table = ResultTable(spark, f"{work}/{name}", purchases.schema)
+        table.write(rows, 1 + max(map(int, finished_folders(spark, f"{work}/{name}")), default=-1))
+        landed.append(table.read())
+    return landed[0], landed[1]
+
+
+def clean_ledger(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Every usable purchase once, with one spelling per item; the others go to quarantine."""
+    use_utc(spark)
+    return land_ledger(read_table(spark, folder, "purchases"), run or run_folder(spark, "purchases_clean_ledger"))[0]
+
+
 # Reference SQL (DuckDB dialect) over the stored feeds.
 _TIMED_PURCHASES = ("SELECT time AT TIME ZONE 'UTC' AS t, item, quantity FROM purchases "
                     "WHERE time IS NOT NULL")
@@ -186,3 +221,11 @@ SELECT purchase_id, time AT TIME ZONE 'UTC' AS time, item, quantity,
        received AT TIME ZONE 'UTC' AS received,
        date_trunc('hour', received AT TIME ZONE 'UTC') AS batch_hour
 FROM purchases"""
+CLEAN_LEDGER_SQL = """
+WITH once AS (SELECT DISTINCT ON (purchase_id) * FROM purchases),
+usable AS (SELECT * REPLACE (trim(item, ' ') AS item) FROM once
+           WHERE time IS NOT NULL AND quantity IS NOT NULL AND trim(item, ' ') <> ''),
+spelled AS (SELECT lower(item) AS same, item, count(*) AS times FROM usable GROUP BY 1, 2),
+best AS (SELECT DISTINCT ON (same) same, item FROM spelled ORDER BY same, times DESC, item)
+SELECT purchase_id, time AT TIME ZONE 'UTC' AS time, best.item, quantity, received AT TIME ZONE 'UTC' AS received
+FROM usable JOIN best ON lower(usable.item) = best.same"""

@@ -57,6 +57,7 @@ CASES = [
     (devices.rollover, devices.BUCKET_ROLLOVER_SQL),
     (devices.rollover_backfill, devices.BUCKET_ROLLOVER_SQL),
     (devices.closed_sums_keyed_store, devices.CLOSED_BUCKET_SUMS_SQL),
+    (devices.metric_spikes, devices.METRIC_SPIKES_SQL),
     (messages.response_decode, messages.DECODED_CLICKS_SQL),
     (messages.rolling_average, messages.ROLLING_MEAN_OF_LAST_THREE_CLICKS_SQL),
     (messages.rolling_average_backfill, messages.ROLLING_MEAN_OF_LAST_THREE_CLICKS_SQL),
@@ -83,6 +84,7 @@ CASES = [
     (purchases.best_seller_per_24h, purchases.SLIDING_BEST_SELLER_SQL),
     (purchases.daily_totals, purchases.DAILY_TOTALS_SQL),
     (purchases.sliding_totals, purchases.SLIDING_TOTALS_SQL),
+    (purchases.clean_ledger, purchases.CLEAN_LEDGER_SQL),
     (purchases.replay_backfill, purchases.REPLAYED_PURCHASES_SQL),
 ]
 
