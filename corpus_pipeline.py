@@ -17,7 +17,7 @@ from rillet.llm.texts import read
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, does not reject."""
     labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = quality.train(quality.labelled_sample(docs, labels))
+    weights = quality.learned_weights(docs, labels)
     return docs.where(quality.quality_score(spark, F.col("text"), weights) >= 0.5)
 
 

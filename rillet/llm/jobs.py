@@ -70,7 +70,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = (read(spark, folder, "labels").where(~held_out)
               .select("doc_id", F.col("quality").alias("label")))
-    weights = quality.train(quality.labelled_sample(documents, labels))
+    weights = quality.learned_weights(documents, labels)
     return (documents.select("doc_id", held_out.alias("held_out"),
                              quality.quality_score(spark, F.col("text"), weights).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

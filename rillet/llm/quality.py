@@ -87,8 +87,8 @@ def train(samples: pa.Table) -> np.ndarray:
     return weights(slice(None)).astype(np.float32)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> pa.Table:
-    """``text`` and ``label`` of at most ``rows`` labelled documents, the same ones every time.
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of ``rows`` labelled ids at most, the same ones every time.
 
     ``labels`` has ``doc_id`` and ``label``; ids that are null or labelled both ways are left out.
     """
@@ -97,8 +97,23 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_
              .where("label = other").select("doc_id", "label"))
     chosen = clear.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return (found.select("doc_id", "text", F.col("label").cast("double")).toArrow()
-            .sort_by([("doc_id", "ascending"), ("text", "ascending")]).slice(0, rows))
+    return found.select("doc_id", "text", F.col("label").cast("double"))
+
+
+def learned_weights(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
+    """The weights learned from a sample of the labelled documents.
+
+    One task trains on the sample, ordered by id and text, so the driver sees the weights alone.
+    """
+    def learn(batches):
+        samples = pa.Table.from_batches(batches, schema=pa.schema(
+            [("doc_id", pa.int64()), ("text", pa.string()), ("label", pa.float64())]))
+        ordered = samples.sort_by([("doc_id", "ascending"), ("text", "ascending")]).slice(0, rows)
+        yield pa.RecordBatch.from_pydict({"weights": [train(ordered).tobytes()]})
+
+    found = labelled_sample(documents, labels, rows).withColumn("doc_id", F.col("doc_id").cast("long"))
+    trained = found.repartition(1).mapInArrow(learn, "weights binary").first()
+    return np.frombuffer(trained["weights"], np.float32) if trained else np.zeros(N_WEIGHTS, np.float32)
 
 
 def quality_score(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
