@@ -16,15 +16,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.numbers import integer_part
-from rillet.functions.sentiment import lexicon_score, sentiment_label
+from rillet.functions.sentiment import score_with_model, sentiment_label
 from rillet.functions.text import code_points, hashtags, words
+from rillet.operators.polarity import learn_polarity, scorer
 from rillet.operators.ranking import top_k_per_group
 from rillet.operators.windows import sliding_aggregate, widen_panes, window_rows
 from rillet.plans.common import appended_result, complete_result, read_or_empty, updated_result
-from rillet.session import use_utc
+from rillet.session import run_folder, use_utc
+from rillet.sources.folders import finished_folders
 from rillet.sources.tables import read_stream, read_table
 from rillet.streaming.run import start_foreach_batch
-from rillet.streaming.sinks import batch_folder_writer
+from rillet.streaming.sinks import ResultTable, batch_folder_writer
 
 EXPENSIVE_LENGTH = 10
 WORD_PRICE = 2
@@ -230,25 +232,40 @@ def running_count_by_text(spark: SparkSession, folder: str) -> DataFrame:
     return complete_result(spark, "running_count_by_text", stream)
 
 
-def with_sentiment(posts: DataFrame) -> DataFrame:
-    """English posts with a sentiment score, its label and the rendered line."""
-    scored = english(posts).withColumn("score", lexicon_score("text"))
+def train_sentiment(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Learn the polarity of words from the English posts, each post once, and save the model under
+    the folder ``run``; another training replaces it when it is finished."""
+    posts = english(read_table(spark, folder, "posts").dropDuplicates(["post_id"]))
+    path = f"{run or run_folder(spark, 'sentiment_model_training')}/model"
+    model = ResultTable(spark, path)
+    model.write(learn_polarity(posts), 1 + max(map(int, finished_folders(spark, path)), default=-1))
+    return model.read()
+
+
+def with_sentiment(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """English posts with the model's sentiment score, its label and the rendered line."""
+    scored = score_with_model(english(posts), "text", scorer(model))
     return (scored.withColumn("sentiment", sentiment_label("score"))
             .withColumn("line", rendered_line()))
 
 
-def posts_with_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def _sentiment_model(spark: SparkSession, folder: str, saved: str | None) -> DataFrame:
+    """The model saved under the folder ``saved``, or one trained on the posts themselves."""
+    return ResultTable(spark, f"{saved}/model").read() if saved else train_sentiment(spark, folder)
+
+
+def posts_with_sentiment(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Each English post, streamed, tagged with its sentiment label and rendered."""
     use_utc(spark)
-    tagged = with_sentiment(read_stream(spark, folder, "posts")).select(
+    tagged = with_sentiment(read_stream(spark, folder, "posts"), _sentiment_model(spark, folder, saved)).select(
         "post_id", "created", "score", "sentiment", "line")
     return appended_result(spark, "posts_with_sentiment", tagged)
 
 
-def sentiment_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_label_counts(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Sentiment labels of English posts counted per one-minute window."""
     use_utc(spark)
-    tagged = with_sentiment(read_table(spark, folder, "posts"))
+    tagged = with_sentiment(read_table(spark, folder, "posts"), _sentiment_model(spark, folder, saved))
     return sliding_aggregate(tagged, "created", "1 minute", None, ["sentiment"],
                              {"count": ("count", F.lit(1))})
 
