@@ -1,12 +1,11 @@
 """Extract the main text of web pages by deducing the template that pages of a host share.
 
-Tags and words are the tokens, told apart by the elements around them. Tokens that occur equally
-often on every page of a host form an equivalence class. The class that occurs once a page is the
+Tags are the tokens, told apart by the elements around them. Tokens that occur equally often
+on every page of a host form an equivalence class. The class that occurs once a page is the
 frame; its elements nest into the template, and the smallest element whose slots hold all running
-text that varies between pages is the article's place. Lines, and beginnings and ends of lines, that
-occur as often as the element around them are the template's own words. What else stands in the
-article's place is the text, without what menus, forms, notices, adverts and comments, known by
-their tags and names, have inside it. Fixed words between two slots of one line stay.
+text that varies between pages is the article's place. All that stands there is the text, whether or
+not other pages say the same, but for what menus, forms, notices, adverts and comments, known by their
+tags and names, have inside it.
 
 A host's pages are dealt into groups of bounded size, each of which deduces the template by
 itself, so a host with a third of all pages is many groups.
@@ -50,16 +49,20 @@ ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "hr
         **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}),
         **dict.fromkeys(HEADINGS, {*HEADINGS, "p"})}
 NOT_CONTENT = frozenset("head title nav header footer aside form menu dialog button select iframe".split())
-#: Words in a class, id or role that mark what is not the article.
+#: Words of a class, id or role that mark what is not the article, and those that may stand beside
+#: them: ``share-icon`` is not content, but ``related-work`` and ``side-by-side`` are.
+NOT_CONTENT_WORDS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar|side|header|"
+                     r"masthead|footer|notices?|cookie\w*|consent|comments?|disqus|replies|share|sharing|social|"
+                     r"related|breadcrumbs?|newsletter|subscribe|popup|modal|form|search|login)")
+BESIDE_THEM = (r"(?:site|page|main|global|top|bottom|left|right|inner|outer|box|bar|list|item|icon|button|btn|"
+               r"wrap|wrapper|container|widget|area|block|section|slot|unit|text|message|links?|posts?|articles?|"
+               r"stories|signup|thread|user|reader|\d+\w*)")
 NOT_CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar|side|header|"
-    r"masthead|footer|notices?|cookie\w*|consent|comments?|disqus|replies|share|sharing|social|related|"
-    r"breadcrumbs?|newsletter|subscribe|popup|modal|form|search|login)(?:$|[\s_-])", re.IGNORECASE)
+    rf"(?:^|\s)(?:{BESIDE_THEM}[_-]+)*{NOT_CONTENT_WORDS}(?:[_-]+(?:{NOT_CONTENT_WORDS}|{BESIDE_THEM}))*(?=$|\s)",
+    re.IGNORECASE)
 ARTICLE = ("article", "main")
 #: Shorter blocks are titles, labels and links, not running text.
 RUNNING_CHARS = 50
-#: Fewer pages than this may share words by chance, so none of them count as the template's.
-LEAST_PAGES = 5
 
 
 class Piece(NamedTuple):
@@ -112,8 +115,10 @@ def read_page(page: str) -> tuple[list[Piece], Counter]:
         if closing or tag in VOID or token[4].endswith("/"):
             continue
         names = " ".join(NAMES.findall(token[4])) if token[4] else ""
-        unwanted = tag in NOT_CONTENT or bool(names and tag not in ("html", "body", *ARTICLE)
-                                              and NOT_CONTENT_NAMES.search(names))
+        # An article's own header holds its headline.
+        headline = tag == "header" and any(element.tag == "article" for element in stack)
+        unwanted = (tag in NOT_CONTENT and not headline) or bool(names and tag not in ("html", "body", *ARTICLE)
+                                                                and NOT_CONTENT_NAMES.search(names))
         path = top.path
         if tag in CONTAINERS or unwanted:
             path += (f"{tag}.{names}" if names else tag,)
@@ -202,63 +207,6 @@ def with_shared_names(pages: list[tuple[list[Piece], Counter]]) -> list[tuple[li
     return renamed
 
 
-class FixedText(NamedTuple):
-    """The template's words in the article's place: whole lines, and how many words are fixed in
-    lines that start, or end, with two given words. Each is told apart by its path."""
-
-    lines: set[tuple]
-    starts: dict[tuple, int]
-    ends: dict[tuple, int]
-
-
-def _as_often_as_around(tokens: list[list[tuple]], pages: list[tuple[list[Piece], Counter]]) -> set[tuple]:
-    """The tokens that occur on each page as often as the element they stand in, their first part."""
-    counts = [Counter(page) for page in tokens]
-    on_pages = Counter(token for count in counts for token in count)
-    return {token for token, n in on_pages.items() if n >= LEAST_PAGES and all(
-        count[token] == (opened[token[0]] if token[0] else 1) for count, (_, opened) in zip(counts, pages))}
-
-
-def deduce_fixed_text(pages: list[tuple[list[Piece], Counter]], article: tuple[str, ...]) -> FixedText:
-    """The fixed text in the article's place. Pages that differ in less than half of their running
-    text are copies of one article, whose text is not the template's."""
-    if len(pages) < LEAST_PAGES:
-        return FixedText(set(), {}, {})
-    found = [list(visible_blocks(pieces, article)) for pieces, _ in pages]
-    lines = _as_often_as_around(found, pages)
-    everything = [block for blocks in found for block in blocks]
-    running = [block for block in everything if len(block[1]) >= RUNNING_CHARS] or everything
-    if 2 * sum(len(b[1]) for b in running if b in lines) > sum(len(b[1]) for b in running):
-        return FixedText(set(), {}, {})
-    edges = []
-    for way in (1, -1):
-        words = [[(path, text.split()[::way]) for path, text in blocks if (path, text) not in lines]
-                 for blocks in found]
-        fixed = _as_often_as_around([[(p, *w[:2]) for p, w in page if len(w) > 2] for page in words], pages)
-        same = defaultdict(list)
-        for path, line in (block for page in words for block in page):
-            if len(line) > 2 and (path, *line[:2]) in fixed:
-                same[path, *line[:2]].append(line)
-        edges.append({token: len(commonprefix(of)) for token, of in same.items()})
-    return FixedText(lines, *edges)
-
-
-def without_fixed_text(pieces: list[Piece], article: tuple[str, ...], fixed: FixedText) -> str:
-    """The visible text in an element, a line per block, less the template's own words."""
-    lines = []
-    for path, text in visible_blocks(pieces, article):
-        if (path, text) in fixed.lines:
-            continue
-        words = text.split()
-        if len(words) > 2:
-            start = fixed.starts.get((path, *words[:2]), 0)
-            end = len(words) - fixed.ends.get((path, *words[:-3:-1]), 0)
-            text = " ".join(words[start:end])
-        if text:
-            lines.append(text)
-    return "\n".join(lines)
-
-
 def page_texts(pages: list[str | None]) -> list[str]:
     """The article's text of each page; all are taken to be made by one template.
 
@@ -271,9 +219,8 @@ def page_texts(pages: list[str | None]) -> list[str]:
         return [""] * len(pages)
     found = with_shared_names([found for _, found in read])
     article = deduce_article(found)
-    fixed = deduce_fixed_text(found, article)
-    texts = {page: without_fixed_text(pieces, article, fixed) if not article or opened[article]
-             else article_text(pieces, _own_article(pieces)) for (page, _), (pieces, opened) in zip(read, found)}
+    texts = {page: article_text(pieces, article if not article or opened[article] else _own_article(pieces))
+             for (page, _), (pieces, opened) in zip(read, found)}
     return [texts.get(page, "") for page in pages]
 
 

@@ -160,12 +160,22 @@ def test_article_holds_all_text_that_varies():
     assert page_text.deduce_article(pages)[-1] == "div.content"
 
 
-def test_template_is_found_despite_empty_pages_and_page_ids_and_its_words_go():
-    page = ('<body><div>Our site</div><article id="post-{0}"><p>Written by {1} for all our readers</p><p>{2}</p>'
-            '<p>Sign up to our letter</p></article><div>Call us</div></body>')
+def test_template_is_found_despite_empty_pages_and_page_ids():
+    page = '<body><div>Our site</div><article id="post-{0}"><p>By {1}</p><p>{2}</p></article><div>Call us</div></body>'
     texts = [_prose(i, 40) for i in range(6)]
     got = page_text.page_texts([None, "", *(page.format(i, f"Name{i}", t) for i, t in enumerate(texts))])
-    assert got == ["", "", *(f"Name{i}\n{t}" for i, t in enumerate(texts))]
+    assert got == ["", "", *(f"By Name{i}\n{t}" for i, t in enumerate(texts))]
+
+
+@pytest.mark.parametrize("n_pages", [1, 4, 7])
+def test_articles_keep_what_other_pages_say_too(n_pages):
+    page = ('<body><header>Site</header><article><header><h1>Head {0}</h1></header><h2>Summary</h2>'
+            '<p>In this report we look at how the {1}</p><div class="side-by-side"><p>left</p></div>'
+            '<section id="related-work"><p>others</p></section><div class="share-icon">send</div>'
+            '<div class="cookie-banner">ok?</div></article></body>')
+    texts = [_prose(i, 30) for i in range(n_pages)]
+    assert page_text.page_texts([page.format(i, t) for i, t in enumerate(texts)]) == [
+        f"Head {i}\nSummary\nIn this report we look at how the {t}\nleft\nothers" for i, t in enumerate(texts)]
 
 
 def test_copies_of_one_article_keep_their_text():
