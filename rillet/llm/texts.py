@@ -32,3 +32,17 @@ def lower_ascii(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text in order, in lower case; punctuation and blanks separate them."""
     return F.array_remove(F.split(lower_ascii(whole(text)), BETWEEN_WORDS), "")
+
+
+def set_aside(documents: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns called like ``names`` renamed, and the old name of each; give these
+    to ``withColumnsRenamed`` to have them back."""
+    taken, old = {c.lower() for c in documents.columns} | {n.lower() for n in names}, {}
+    for column in documents.columns:
+        if column.lower() in {n.lower() for n in names}:
+            free = column
+            while free.lower() in taken:
+                free += "_"
+            taken.add(free.lower())
+            old[free] = column
+    return documents.withColumnsRenamed({column: free for free, column in old.items()}), old

@@ -66,6 +66,16 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_long_documents_leave_a_small_source_on_target(spark):
+    rows = [(i, _prose(i, 5000 if i < 2 else 5 + i % 90), "ab"[i % 2]) for i in range(200)]
+    documents = _documents(spark, rows).withColumnRenamed("size", "_hash")
+    by_source = mixing.mix(documents).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert all(abs(r.taken / r.target - 1) < 0.03 for r in by_source)
+    kept = mixing.mixed_documents(_documents(spark, rows))
+    assert {r["size"] for r in kept.select("size").distinct().collect()} == {"kept"}
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     item, near = _prose(1, 30), _prose(2, 40)
     docs = _documents(spark, [
@@ -109,6 +119,28 @@ def test_licences_by_name_and_by_statement(spark):
     assert got[3] == ([], [], ["mit"]) and got[5] == ([1], ["gpl"], ["gpl"])
 
 
+def test_licences_need_most_of_a_statement(spark):
+    docs = _documents(spark, [
+        (1, "Permission is hereby granted to reprint this poem", "x"),
+        (2, "Creative Commons Attribution-NonCommercial 4.0", "x"), (3, "Creative Commons Attribution 4.0", "x"),
+        (4, "GNU Lesser General Public License", "x"),
+        (5, " * Redistributions of source code must retain the above copyright\n * notice, this list of conditions", "x")])
+    found = licences.scan_licences(docs.withColumnRenamed("size", "words"))
+    assert {r.doc_id: (r.labels, r.words) for r in found.collect()} == {
+        1: ([], "kept"), 2: (["cc-by-nc"], "kept"), 3: (["cc-by"], "kept"), 4: (["gpl", "lgpl"], "kept"), 5: (["bsd"], "kept")}
+
+
+def test_licence_names_equal_brute_force(spark):
+    parts = ["MIT", "license", "License.", "apache", "general", "public", "\u00e9", "-", "mit license"]
+    texts = [" ".join(parts[(seed * 31 + i * i * 7 + i) % len(parts)] for i in range(60)) for seed in range(40)]
+    names = (["mit", "license"], ["apache", "license"], ["general", "public", "license"])
+    got = {r.doc_id: sorted(r.name_starts) for r in licences.scan_licences(
+        _documents(spark, [(i, t, "x") for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        said = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        assert got[i] == sorted(at for at in range(len(said)) for n in names if said[at:at + len(n)] == n)
+
+
 def test_secrets_by_pattern_and_by_letters(spark):
     key = hashlib.sha256(b"made up").hexdigest()
     random = ["".join(c for c in hashlib.sha256(str(i).encode()).digest().hex().translate(
@@ -124,6 +156,31 @@ def test_secrets_by_pattern_and_by_letters(spark):
     assert got == {1: f"assign:2:21,hex:{at}:{at + 64},random:{other}:{other + 24}", 2: ""}
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    """The keys are drawn for the test; none is real."""
+    letters, draw = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.random.default_rng(3)
+    wide = "0123456789" + letters + letters.lower()
+    keys = [" ".join("".join(draw.choice(list(alphabet), 40)) for _ in range(50))
+            for alphabet in ("0123456789ABCDEF", letters + "234567", wide, wide + "+/", wide + "-_")]
+    plain = ("getUserAccountByIdentifier MAX_RETRY_COUNT_EXCEEDED usr/local/share/applications 20240101123045123 "
+             + "internationalisation test_language_model_counts_words AbstractEventLoopPolicy " + "-" * 80 + " " + "x" * 30)
+    ratios = credentials.train_ratios(credentials.labelled_samples(_documents(spark, [])))
+    docs = _documents(spark, [(i, t, "x") for i, t in enumerate([*keys, plain])]).withColumnRenamed("size", "_text")
+    found = {r.doc_id: r for r in credentials.find_secrets(docs, ratios).collect()}
+    assert all(len(found[i].random) >= 45 for i in range(len(keys))) and found[5].random == []
+    assert found[0]["_text"] == "kept"
+
+
+def test_pattern_spans_equal_brute_force_in_a_text_with_thousands(spark):
+    """Made-up assignments, some too short to count."""
+    text = " ".join(f"Token: '{'ab1' * (i % 4)}' \U0001f600 {'0f' * (i % 16)}" for i in range(3000))
+    docs = _documents(spark, [(1, text, "x")])
+    row = credentials.find_secrets(docs, credentials.train_ratios(credentials.drawn_samples(spark))).first()
+    assigned = [m.span() for m in re.finditer(credentials.ASSIGNED, text) if len(m.group(2)) >= 6]
+    assert [tuple(s) for s in row.assigned] == assigned and len(assigned) > 1000
+    assert [tuple(s) for s in row.hex] == [m.span() for m in re.finditer(credentials.HEX_RUN, text)]
+
+
 def test_quality_is_learned_and_empty_texts_have_a_score(spark):
     clean, noisy = ([_prose(i, 30) for i in range(60)], [_prose(i, 30).replace(" ", "!! ") for i in range(60)])
     weights = quality.train(pa.table({"text": clean[:40] + noisy[:40], "label": [1.0] * 40 + [0.0] * 40}))
