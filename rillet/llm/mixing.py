@@ -64,16 +64,18 @@ def _size_class(size: Column) -> Column:
 
 def _class_places(classes: Column, offset: Column) -> Column:
     """For each class of sizes, longest first: the ``rate`` at which its documents are expected and the
-    place ``begin`` where it starts. ``classes`` has ``class``, ``rows``, ``words``, and ``target``
+    place ``begin`` where it starts. Documents longer than all that the target still misses are left
+    out if shorter ones can make it up. ``classes`` has ``class``, ``rows``, ``words``, and ``target``
     and ``source_size`` of the source."""
     fields = "array<struct<class:int,begin:double,rate:double>>"
     start = F.struct(offset.alias("at"), F.lit(0.0).alias("taken"), F.lit(0).cast("long").alias("seen"),
                      F.array().cast(fields).alias("places"))
 
     def step(done: Column, own: Column) -> Column:
-        left = own["source_size"] - done["seen"]
-        rate = F.when(left > 0, F.greatest(F.lit(0.0), F.least(
-            F.lit(float(MAX_COPIES)), (own["target"] - done["taken"]) / left))).otherwise(0.0)
+        left, missing = own["source_size"] - done["seen"], own["target"] - done["taken"]
+        spared = (own["words"] > missing * own["rows"]) & ((left - own["words"]) * MAX_COPIES >= missing)
+        rate = F.when((left > 0) & ~spared, F.greatest(F.lit(0.0), F.least(
+            F.lit(float(MAX_COPIES)), missing / left))).otherwise(0.0)
         end = done["at"] + own["rows"] * rate
         copies = F.floor(end) - F.floor(done["at"])
         place = F.struct(own["class"].alias("class"), done["at"].alias("begin"), rate.alias("rate"))
