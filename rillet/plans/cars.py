@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.text import full_upper
-from rillet.plans.common import complete_result, delivered, read_or_empty
+from rillet.plans.common import complete_result, delivered
 from rillet.schemas import CARS
 from rillet.session import run_folder
 from rillet.sources.tables import read_stream, read_table
-from rillet.streaming.delivery import (FolderReceiver, FolderStore, RowWriter, publish,
+from rillet.streaming.delivery import (FolderReceiver, FolderStore, RowWriter, publish_recorded,
                                        push_partitions)
 from rillet.streaming.run import start_foreach_batch, start_foreach_writer
 from rillet.streaming.sinks import KeyedTable, RelationalTable
@@ -132,24 +132,13 @@ def partition_push(spark: SparkSession, folder: str) -> DataFrame:
     return delivered(spark, inbox, schema, read_table(spark, folder, "cars")).select(*fields)
 
 
-def _topic_messages(spark: SparkSession, job: str, rows: DataFrame,
-                    bootstrap_servers: str | None) -> DataFrame:
-    work = run_folder(spark, job)
-    topic = f"{work}/topic"
-    publish(rows, topic=job, checkpoint=f"{work}/checkpoint",
-            bootstrap_servers=bootstrap_servers, topic_folder=topic)
-    schema = T.StructType([T.StructField("topic", T.StringType()),
-                           T.StructField("key", T.StringType()),
-                           T.StructField("value", T.StringType())])
-    return read_or_empty(spark, topic, schema).select("key", "value")
-
-
 def names_publish_keyed(spark: SparkSession, folder: str,
                         bootstrap_servers: str | None = None) -> DataFrame:
     """Publish each car name keyed by its upper-cased form; returns the published messages."""
     cars = read_stream(spark, folder, "cars")
     rows = cars.select(full_upper("name").alias("key"), F.col("name").alias("value"))
-    return _topic_messages(spark, "car_names_publish_keyed", rows, bootstrap_servers)
+    return publish_recorded(rows, topic="car_names_publish_keyed", folder=run_folder(spark, "car_names_publish_keyed"),
+                            bootstrap_servers=bootstrap_servers)
 
 
 def car_json(cars: DataFrame) -> DataFrame:
@@ -163,7 +152,8 @@ def publish_json(spark: SparkSession, folder: str,
                  bootstrap_servers: str | None = None) -> DataFrame:
     """Publish each car as a JSON message keyed by name; returns the published messages."""
     rows = car_json(read_stream(spark, folder, "cars"))
-    return _topic_messages(spark, "cars_publish_json", rows, bootstrap_servers)
+    return publish_recorded(rows, topic="cars_publish_json", folder=run_folder(spark, "cars_publish_json"),
+                            bootstrap_servers=bootstrap_servers)
 
 
 def append_relational(spark: SparkSession, folder: str) -> DataFrame:

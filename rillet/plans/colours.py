@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.decode import decode_timed_events, parse_timed_events
-from rillet.plans.common import appended_result
+from rillet.plans.common import appended_result, land_decoded
 from rillet.session import run_folder, use_utc
 from rillet.sources.replay import ARRIVAL_HOUR, replay
 from rillet.sources.tables import read_stream, read_table
@@ -23,10 +23,13 @@ WINDOW = "2 seconds"
 DELAY_SECONDS = 2
 
 
-def lines_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid colour lines with their event time and colour as written."""
+def lines_decode(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Valid colour lines with their event time and colour as written; bad lines land in a quarantine
+    table beside them."""
     use_utc(spark)
-    return decode_timed_events(read_table(spark, folder, "colour_lines")).valid
+    valid, _ = land_decoded(spark, "colour_lines_decode", read_stream(spark, folder, "colour_lines"),
+                            decode_timed_events, run)
+    return valid
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:

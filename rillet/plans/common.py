@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rillet.operators.decode import Decoded
 from rillet.session import run_folder
 from rillet.sources.folders import read_or_empty
 from rillet.sources.replay import replay
@@ -54,6 +55,26 @@ def replayed_result(spark: SparkSession, job: str, table: DataFrame, arrival: st
     return read_or_empty(spark, f"{work}/landed/result", schema)
 
 
+def land_decoded(spark: SparkSession, job: str, stream: DataFrame, decoder: Callable[[DataFrame], Decoded],
+                 run: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode a stream batch by batch into two tables, ``valid`` and ``quarantine``, and return both.
+
+    Together they hold every row that the decoder was given once: a batch that runs again replaces its
+    part of each. With a fixed folder ``run`` a later call decodes only what has come since.
+    """
+    work = run or run_folder(spark, job)
+    sample = decoder(stream)
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        decoded = decoder(batch)
+        decoded.valid.write.mode("overwrite").parquet(f"{work}/valid/batch_id={batch_id}")
+        decoded.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
+
+    start_foreach_batch(stream, handler, checkpoint=f"{work}/checkpoint")
+    return (read_or_empty(spark, f"{work}/valid", sample.valid.schema).drop("batch_id"),
+            read_or_empty(spark, f"{work}/quarantine", sample.quarantine.schema).drop("batch_id"))
+
+
 def delivered(spark: SparkSession, path: str, schema: T.StructType, sent: DataFrame) -> DataFrame:
     """The JSON records that executors delivered to ``path``. Nothing there is an error unless
     nothing was ``sent``: it means that the executors wrote where others cannot read."""

@@ -16,7 +16,7 @@ from rillet.operators.decode import decode_readings
 from rillet.operators.selection import medians
 from rillet.operators.state import BUCKET_MS, BUCKET_SUMS, EXPIRY_OUT, live_expiry, live_rollover
 from rillet.operators.watermarks import running_max_before
-from rillet.plans.common import appended_result, replayed_result, updated_result
+from rillet.plans.common import appended_result, land_decoded, replayed_result, updated_result
 from rillet.session import checkpoint_root, run_folder, use_utc
 from rillet.sources.replay import ARRIVAL_HOUR, SLICE_HOURS, replay
 from rillet.sources.tables import read_stream, read_table
@@ -33,9 +33,13 @@ def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     return decode_readings(read_table(spark, folder, "readings")).valid
 
 
-def readings_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings whose event-time text is a real UTC time, with that time parsed."""
-    return valid_readings(spark, folder)
+def readings_decode(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Readings whose event-time text is a real UTC time, with that time parsed; the others land in a
+    quarantine table beside them."""
+    use_utc(spark)
+    valid, _ = land_decoded(spark, "device_readings_decode", read_stream(spark, folder, "readings"),
+                            decode_readings, run)
+    return valid
 
 
 def readings_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,50 +2,29 @@
 monthly stock price lines.
 
 Decoding jobs return the valid rows; the lines that do not parse are available from the
-matching ``*_quarantine`` job, and :func:`land_decoded` writes both sides of a streamed feed
-per batch.
+matching ``*_quarantine`` job, and the decoding jobs land both sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.operators.decode import Decoded, decode_post_usage, decode_stocks
-from rillet.plans.common import appended_result, read_or_empty, updated_result
+from rillet.operators.decode import decode_post_usage, decode_stocks
+from rillet.plans.common import appended_result, land_decoded, updated_result
 from rillet.session import run_folder, use_utc
 from rillet.sources.lines import read_line_feed
 from rillet.sources.tables import (feed_path, read_csv_stream, read_stream, read_table,
                                   stage_text_files)
-from rillet.streaming.run import start_foreach_batch
-
-
-def land_decoded(spark: SparkSession, job: str, stream: DataFrame,
-                 decoder: Callable[[DataFrame], Decoded]) -> tuple[DataFrame, DataFrame]:
-    """Decode a stream batch by batch, writing valid rows and quarantined lines to two
-    tables (one partition per batch id, replaced if the batch runs again)."""
-    work = run_folder(spark, job)
-    valid_path, bad_path = f"{work}/valid", f"{work}/quarantine"
-    sample = decoder(stream)
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = decoder(batch)
-        decoded.valid.write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
-        decoded.quarantine.write.mode("overwrite").parquet(f"{bad_path}/batch_id={batch_id}")
-        batch.unpersist()
-
-    start_foreach_batch(stream, handler, checkpoint=f"{work}/checkpoint")
-    return (read_or_empty(spark, valid_path, sample.valid.schema),
-            read_or_empty(spark, bad_path, sample.quarantine.schema))
 
 
-def usage_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Post usage lines decoded into type, count and storage."""
-    return decode_post_usage(read_table(spark, folder, "usage_lines")).valid.drop("arrived")
+def usage_decode(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Post usage lines decoded into type, count and storage; bad lines land in a quarantine table
+    beside them."""
+    valid, _ = land_decoded(spark, "usage_lines_decode", read_stream(spark, folder, "usage_lines"),
+                            decode_post_usage, run)
+    return valid.drop("arrived")
 
 
 def usage_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +55,7 @@ def stocks_decode(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     valid, _ = land_decoded(spark, "stock_lines_decode", read_stream(spark, folder, "stock_lines"),
                             decode_stocks)
-    return valid.drop("batch_id")
+    return valid
 
 
 def stocks_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,11 @@ from rillet.functions.text import full_upper, utf8_text
 from rillet.operators.decode import decode_clicks, decode_json, decode_json_inferred
 from rillet.operators.rolling import mean_of_last
 from rillet.operators.state import ROLLING_OUT, live_rolling_average
-from rillet.plans.common import appended_result, replayed_result
+from rillet.plans.common import appended_result, land_decoded, replayed_result
 from rillet.schemas import CAR_JSON
 from rillet.session import run_folder, use_utc
 from rillet.sources.tables import read_stream, read_table
-from rillet.streaming.delivery import publish
+from rillet.streaming.delivery import publish_recorded
 
 CAR_FIELDS = {"Name": "name", "Miles_per_Gallon": "miles_per_gallon", "Cylinders": "cylinders",
               "Horsepower": "horsepower", "Weight_in_lbs": "weight_in_lbs",
@@ -64,9 +64,12 @@ def clicks_of(messages: DataFrame):
                          .select("topic", "partition", "offset", "value"))
 
 
-def response_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid reaction-time messages as session and click duration."""
-    return clicks_of(read_table(spark, folder, "messages")).valid.drop("topic")
+def response_decode(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Valid reaction-time messages as session and click duration; the others land in a quarantine
+    table beside them (see :func:`rillet.plans.common.land_decoded`)."""
+    valid, _ = land_decoded(spark, "response_messages_decode", read_stream(spark, folder, "messages"),
+                            clicks_of, run)
+    return valid.drop("topic")
 
 
 def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,14 +108,11 @@ def upper_publish(spark: SparkSession, folder: str,
                   bootstrap_servers: str | None = None) -> DataFrame:
     """Every message value upper-cased and republished with no key; returns what was sent,
     with the position of the message it came from."""
-    work = run_folder(spark, "messages_upper_publish")
     stream = read_stream(spark, folder, "messages").select(
         "topic", "partition", "offset", F.lit(None).cast("string").alias("key"),
         full_upper(utf8_text("value")).alias("value"))
-    if bootstrap_servers:
-        publish(stream.select("key", "value"), topic="messages_upper",
-                checkpoint=f"{work}/checkpoint", bootstrap_servers=bootstrap_servers)
-    return appended_result(spark, "messages_upper_publish", stream.drop("key"), f"{work}/sent")
+    return publish_recorded(stream, topic="messages_upper", folder=run_folder(spark, "messages_upper_publish"),
+                            bootstrap_servers=bootstrap_servers).drop("key")
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.

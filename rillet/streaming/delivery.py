@@ -1,8 +1,8 @@
 """Delivery of rows to message topics, keyed stores and remote receivers.
 
 * :func:`publish` sends key/value rows to a Kafka topic, or, without brokers, to a topic
-  folder with the same columns (an exactly-once Parquet sink), which is how the jobs are run
-  and checked where no broker is reachable.
+  folder with the same columns (an exactly-once Parquet sink).
+* :func:`publish_recorded` does so batch by batch and keeps a record of what was sent.
 * :class:`RowWriter` is a per-partition writer for ``writeStream.foreach``: Spark opens it
   once per partition and epoch on the executors, feeds it every row and closes it.
 * :func:`push_partitions` sends each partition of a batch to a receiver through one client
@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.streaming.run import start_query
+from rillet.sources.folders import read_or_empty
+from rillet.streaming.run import start_foreach_batch, start_query
 
 
 def publish(rows: DataFrame, *, topic: str, checkpoint: str,
@@ -48,6 +49,34 @@ def publish(rows: DataFrame, *, topic: str, checkpoint: str,
                        wait=wait)
 
 
+def publish_recorded(rows: DataFrame, *, topic: str, folder: str, bootstrap_servers: str | None = None,
+                     send: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Publish a stream's ``key`` (nullable) and ``value`` to ``topic`` and return all rows sent so far,
+    with any further columns that they have.
+
+    Each batch is recorded under ``folder`` and then sent from that record, through one producer per
+    partition. A batch that runs again after a failure replaces its record and is sent again, so
+    brokers see every message at least once. Without brokers messages land in ``folder``/topic.
+    ``send`` takes a batch of keys and values and its id to another kind of topic.
+    """
+    spark = rows.sparkSession
+
+    def to_topic(batch: DataFrame, batch_id: int) -> None:
+        if bootstrap_servers:
+            batch.write.format("kafka").options(**{
+                "kafka.bootstrap.servers": bootstrap_servers, "topic": topic}).save()
+        else:
+            batch.write.mode("overwrite").parquet(f"{folder}/topic/batch_id={batch_id}")
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        record = f"{folder}/sent/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(record)
+        (send or to_topic)(spark.read.schema(batch.schema).parquet(record).select("key", "value"), batch_id)
+
+    start_foreach_batch(rows, handler, checkpoint=f"{folder}/checkpoint")
+    return read_or_empty(spark, f"{folder}/sent", rows.schema).drop("batch_id")
+
+
 class FolderStore:
     """A keyed store kept as JSON-lines files, one per partition and epoch.
 
