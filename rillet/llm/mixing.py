@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.components import stored
 from rillet.llm.texts import BLANK_SEPARATED, set_aside, whole
 
 #: Weights of the sources in the order of their names, repeated for further sources.
@@ -102,8 +103,9 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
              .withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id", text))
              .withColumn("_class", _size_class(F.col("size")))
              .withColumn("_block", F.pmod(F.col("_hash"), F.lit(HASH_BLOCKS)).cast("int")))
-    counted = (sized.groupBy("source", "_class", "_block")
-               .agg(F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_words")))
+    # Stored, since three plans use it: each would count the words of all texts again.
+    counted = stored(sized.groupBy("source", "_class", "_block")
+                     .agg(F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_words")), "blocks")
     targets = source_targets(counted.groupBy("source").agg(F.sum("_words").alias("source_size")))
     same_source = F.col("source").eqNullSafe(F.col("_of_source"))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), F.lit(1 << 30)) / (1 << 30)
