@@ -265,6 +265,18 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_stored_frames_leave_no_shuffled_data(spark):
+    on_disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {b.name() for b in map(on_disk.getAllBlocks().apply, range(on_disk.getAllBlocks().size()))
+                        if b.isShuffle()}
+    before = shuffled()
+    rows = components.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert rows.count() == 7 and spark.conf.get(components.FREE_SHUFFLES) == "false"
+    spark.range(1000).groupBy("id").count().write.format("noop").mode("overwrite").save()
+    left = shuffled() - before
+    assert left and len({name.split("_")[1] for name in left}) <= 2
+
+
 @pytest.mark.parametrize("links", [[(3, 1), (3, 2)], [(1, 9), (2, 9), (2, 8), (5, 8), (6, 7)]])
 def test_components_join_what_hangs_on_two_nodes(spark, links):
     found = {r.node: r.component for r in components.connected_components(
