@@ -265,6 +265,15 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_long_texts_that_share_a_phrase_are_no_possible_copies(spark):
+    texts = _documents(spark, [(i, f"{_prose(i, 6000)} a phrase they share", "x") for i in range(2)]).select("text")
+    keys = sorted(int(near_copies._key(s)) for s in near_copies._sets(texts.toArrow().to_batches()))
+    pair = spark.createDataFrame([tuple(keys)], "a long, b long")
+    bitmaps = near_copies._involved_sets(texts, pair.selectExpr("explode(array(a, b)) as key"), "n", "bits")
+    assert bitmaps.count() == 2
+    assert near_copies._possible_pairs(pair, bitmaps).isEmpty()
+
+
 def test_stored_frames_leave_no_shuffled_data(spark):
     on_disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {b.name() for b in map(on_disk.getAllBlocks().apply, range(on_disk.getAllBlocks().size()))
