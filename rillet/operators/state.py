@@ -92,13 +92,13 @@ def live_rollover(readings: DataFrame) -> DataFrame:
 EXPIRY_STATE = T.StructType([T.StructField("open", T.MapType(T.LongType(), T.DoubleType()))])
 
 
-def expiry_step(open_buckets: dict, rows: pd.DataFrame) -> list[tuple[int, float]]:
-    """Add one batch's ``rows`` (``bucket``, ``total`` of non-null metrics, 0 for none) of
+def expiry_step(open_buckets: dict, rows: list[tuple[int, float]]) -> list[tuple[int, float]]:
+    """Add one batch's ``rows`` (a bucket and a metric or sum of metrics, 0 for none) of
     one device to ``open_buckets``, then emit and remove every open bucket that ends before
     a bucket of this batch begins with a gap of one bucket or more."""
-    for bucket, total in zip(rows["bucket"].tolist(), rows["total"].tolist()):
-        open_buckets[bucket] = open_buckets.get(bucket, 0.0) + float(total)
-    latest = max(rows["bucket"].tolist())
+    for bucket, total in rows:
+        open_buckets[bucket] = open_buckets.get(bucket, 0.0) + total
+    latest = max(bucket for bucket, _ in rows)
     emitted = [(b, open_buckets[b]) for b in sorted(open_buckets) if latest > b + BUCKET_MS]
     for b, _ in emitted:
         del open_buckets[b]
@@ -114,13 +114,17 @@ def live_expiry(readings: DataFrame, batch_time: str = "batch_hour") -> DataFram
     micro-batch may hold several whole intervals, which are taken in order."""
 
     def step(key, chunks, state: GroupState):
-        rows = _concat(chunks)
         open_buckets = dict(state.get[0]) if state.exists and state.get[0] else {}
-        per_bucket = (rows.groupby([batch_time, "bucket"], as_index=False)["metric"].sum()
-                      .rename(columns={"metric": "total"}))
+        # Most devices report a few readings an hour, so plain lists are faster here than frames.
+        intervals: dict = {}
+        for rows in chunks:
+            rows = rows[rows[batch_time].notna()]
+            for interval, bucket, metric in zip(rows[batch_time].tolist(), rows["bucket"].tolist(),
+                                                rows["metric"].fillna(0.0).tolist()):
+                intervals.setdefault(interval, []).append((bucket, metric))
         out = [(key[0], start, start + BUCKET_MS - 1, total, interval)
-               for interval, batch in per_bucket.groupby(batch_time, sort=True)
-               for start, total in expiry_step(open_buckets, batch)]
+               for interval in sorted(intervals)
+               for start, total in expiry_step(open_buckets, intervals[interval])]
         state.update((open_buckets,))
         if out:
             yield pd.DataFrame(out, columns=EXPIRY_OUT.fieldNames())

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.state import BUCKET_MS
+from rillet.operators.state import BUCKET_MS, expiry_step
 from rillet.plans import devices
 from rillet.session import use_utc
 
@@ -65,3 +65,9 @@ def test_streamed_expiry_equals_replay(spark, tmp_path, seed, slice_hours):
     assert len(got_rows) == len(set(got_rows))
     assert set(got_rows) == _brute_force(rows)
     assert got_rows
+
+
+def test_expiry_takes_plain_rows():
+    open_buckets = {0: 1.0}
+    assert expiry_step(open_buckets, [(0, 2.0), (2 * BUCKET_MS, 5.0), (BUCKET_MS, 4.0)]) == [(0, 3.0)]
+    assert open_buckets == {BUCKET_MS: 4.0, 2 * BUCKET_MS: 5.0}
