@@ -11,6 +11,7 @@ inclusive, ``start + 299999``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -165,15 +166,20 @@ def live_rolling_average(clicks: DataFrame, n: int = 3) -> DataFrame:
     from the ``n``-th on; the last ``n - 1`` durations are kept per session across batches.
     Within a batch clicks are ordered by (partition, offset)."""
 
+    by_place = lambda click: [math.inf if v != v else v for v in click[:2]]  # missing places last
+
     def step(key, chunks, state: GroupState):
-        rows = _concat(chunks).sort_values(["partition", "offset"], kind="stable")
+        # Most sessions have a few clicks, so plain lists are faster here than frames.
+        rows = sorted((click for rows in chunks for click in zip(
+            rows["partition"].tolist(), rows["offset"].tolist(), rows["click_duration"].tolist())), key=by_place)
         recent = list(state.get[0]) if state.exists else []
-        kept, means = rolling_step(recent, rows["click_duration"].tolist(), n)
+        kept, means = rolling_step(recent, [duration for *_, duration in rows], n)
         state.update((kept,))
-        rows = rows.assign(avg_duration=means)
-        rows = rows[rows["avg_duration"].notna()]
-        if len(rows):
-            yield rows[["session_id", "partition", "offset", "avg_duration"]]
+        out = [(partition, offset, mean) for (partition, offset, _), mean in zip(rows, means) if mean is not None]
+        if out:
+            partitions, offsets, averages = zip(*out)
+            yield pd.DataFrame({"session_id": [key[0]] * len(out), "partition": partitions,
+                                "offset": offsets, "avg_duration": averages})
 
     return (clicks.select("session_id", "partition", "offset", "click_duration")
             .groupBy("session_id")
