@@ -300,6 +300,24 @@ def test_lookup_tables_predict_what_attention_does():
     assert likely / likely.sum(-1, keepdims=True) == pytest.approx(language_model._attend(layer, seen)["p"], abs=1e-5)
 
 
+def test_layer_learns_which_id_follows_which():
+    groups = np.repeat([0, 1], 20)
+    slots = language_model.in_slots(groups, np.ones(40))
+    there, ends = np.tile(np.arange(40, dtype=slots.of.dtype), 100), np.array([4000])
+    training = language_model.Training(language_model._begin_layer(40), slots, 0.1)
+    for _ in range(60):
+        training.read(there, ends)
+    tables = language_model.prediction_tables(training.layer)
+    seen, at, _ = language_model._windows(there, ends, 40)
+    h = language_model._looked_back(tables, seen)[5]
+    for state, said in zip(h, there[at[5]]):
+        a = said // 20 * 20
+        assert a + np.argmax(tables["within"][a:a + 20] @ state + slots.share[a:a + 20]) == said
+    earlier = seen[5:6].copy()
+    earlier[0, -language_model.STEP - 40] = 3
+    assert not np.array_equal(language_model._looked_back(tables, earlier)[0, 0], h[0])
+
+
 def test_language_model_counts_words_and_prefers_what_it_read(spark):
     said = [_prose(i, 80) for i in range(60)]
     rows = [(i, t, False) for i, t in enumerate(said)] + [
