@@ -60,6 +60,16 @@ def test_a_crowded_table_and_full_stripes_change_nothing(spark):
     assert total == sum(r[6] for r in {r[0]: r for r in _counted(rows, 1, 1)}.values())
 
 
+def test_tasks_that_share_a_phrase_name_it_once(spark):
+    docs = spark.createDataFrame([("Green tea pot", "en"), ("green tea", "fr")] * 8, "text string, lang string").repartition(8)
+    phrases, sizes = collocations.frequent_phrases(docs, 8)
+    assert sorted(map(tuple, phrases.collect())) == sorted(
+        [("en", " ".join(w[:-1]), " ".join(w), 8) for w in (["green"], ["tea"], ["pot"], ["green", "tea"], ["tea", "pot"],
+                                                            ["green", "tea", "pot"])]
+        + [("fr", "", "green", 8), ("fr", "", "tea", 8), ("fr", "green", "green tea", 8)])
+    assert sorted(map(tuple, sizes.collect())) == [("en", 24), ("fr", 16)]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     docs = spark.createDataFrame([("a b", "en")] * 3, "text string, lang string")
     assert [tuple(r) for r in collocations.collocations(docs, 3).collect()] == [("en", "a b", 3, 3, 3, 6, 1_000_000)]
