@@ -1,9 +1,12 @@
 """Subword ids equal those of the tokenizers library, on made-up texts and on stored ones."""
 
 import hashlib
+import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,6 +66,20 @@ def test_odd_texts_encode_as_the_library_does(spark, vocabulary, library):
     assert [r.said for r in got] == [library.decode(ids, skip_special_tokens=False) for ids in want]
 
 
+def test_memory_does_not_grow_with_a_column(vocabulary):
+    words = ["".join(letters) for letters in itertools.product("etaoinshr", repeat=6)][:400_000]
+    automaton, labels = subwords.Subwords(vocabulary).automaton, subwords.Labels(vocabulary)
+    tracemalloc.start()
+    try:
+        automaton.encode(words)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+    ids = pa.array([[320] * 1_000] * 5_000, pa.list_(pa.int32()))
+    held = pa.total_allocated_bytes()
+    assert max(pa.total_allocated_bytes() - held for _ in labels.decode(ids)) < 20e6
+
+
 def test_null_ids_decode_to_the_empty_text(spark, vocabulary):
     rows = spark.createDataFrame([(None,), ([],), ([320, 321],)], "ids array<int>")
     assert [r[0] for r in rows.select(subwords.decode(spark, F.col("ids"), vocabulary)).collect()] == [
