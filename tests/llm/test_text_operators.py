@@ -281,7 +281,9 @@ def test_stored_frames_leave_no_shuffled_data(spark):
     before = shuffled()
     rows = components.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert rows.count() == 7 and spark.conf.get(components.FREE_SHUFFLES) == "false"
-    spark.range(1000).groupBy("id").count().write.format("noop").mode("overwrite").save()
+    # What a frame shuffled stays at least as long as the frame is held.
+    held = spark.range(1000).groupBy((F.col("id") % 9).alias("k")).count()
+    assert len(held.collect()) == 9
     left = shuffled() - before
     assert left and len({name.split("_")[1] for name in left}) <= 2
 
