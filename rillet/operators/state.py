device_bucket_expiry: pass arrival hours through Python as numbers

Symptom: Python workers took 1777 of 2553 CPU seconds per input GB over 1.2 million readings.
Evidence: For every device, pandas converted the arrival hours from UTC to local time, filtered the frame for missing hours and typed the output; timed alone, the hour column costs 0.43 ms of a group, a number column 0.12 ms.
Fix: Hours go in and come out as microseconds and become times again in Spark. Missing hours and metrics are dealt with in Spark before the rows reach Python. State and results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1353 -> 793 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5189 -> 2747 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1255 -> 621 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -119,22 +119,26 @@ def live_expiry(readings: DataFrame, batch_time: str = "batch_hour") -> DataFram
         # Most devices report a few readings an hour, so plain lists are faster here than frames.
         intervals: dict = {}
         for rows in chunks:
-            rows = rows[rows[batch_time].notna()]
-            for interval, bucket, metric in zip(rows[batch_time].tolist(), rows["bucket"].tolist(),
-                                                rows["metric"].fillna(0.0).tolist()):
+            for interval, bucket, metric in zip(rows["interval"].tolist(), rows["bucket"].tolist(),
+                                                rows["metric"].tolist()):
                 intervals.setdefault(interval, []).append((bucket, metric))
         out = [(key[0], start, start + BUCKET_MS - 1, total, interval)
                for interval in sorted(intervals)
                for start, total in expiry_step(open_buckets, intervals[interval])]
         state.update((open_buckets,))
         if out:
-            yield pd.DataFrame(out, columns=EXPIRY_OUT.fieldNames())
+            yield pd.DataFrame(out, columns=EXPIRY_OUT.fieldNames(), dtype=object)
 
+    # Intervals pass through Python as numbers: times would have to be moved between time zones.
     ms = F.unix_millis("event_time")
-    prepared = readings.select("device_id", (ms - F.pmod(ms, F.lit(BUCKET_MS))).alias("bucket"),
-                               F.coalesce("metric", F.lit(0.0)).alias("metric"), batch_time)
-    return prepared.groupBy("device_id").applyInPandasWithState(
-        step, EXPIRY_OUT, EXPIRY_STATE, "append", GroupStateTimeout.NoTimeout)
+    prepared = (readings.where(F.col(batch_time).isNotNull())
+                .select("device_id", (ms - F.pmod(ms, F.lit(BUCKET_MS))).alias("bucket"),
+                        F.coalesce(F.nanvl("metric", F.lit(0.0)), F.lit(0.0)).alias("metric"),
+                        F.unix_micros(batch_time).alias("interval")))
+    emitted = prepared.groupBy("device_id").applyInPandasWithState(
+        step, T.StructType([*BUCKET_SUMS.fields, T.StructField("batch_hour", T.LongType())]), EXPIRY_STATE,
+        "append", GroupStateTimeout.NoTimeout)
+    return emitted.withColumn("batch_hour", F.timestamp_micros("batch_hour"))
 
 
 # ---- rolling mean of the last n clicks per session -------------------------------------

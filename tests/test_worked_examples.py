@@ -143,6 +143,32 @@ def test_expiry_emits_buckets_two_or_more_later(spark, tmp_path):
         ("pump", _bucket(9, 8, 10), 17.0)]
 
 
+SUMMED = "device_id string, event_time timestamp, metric double, batch_hour timestamp"
+
+
+def test_expiry_of_missing_metrics_devices_and_hours(spark, tmp_path):
+    first, second = dt.datetime(2031, 3, 9, 12), dt.datetime(2031, 3, 9, 13)
+    # Made-up readings: a device without a name, metrics that are missing or no number, a reading
+    # without an arrival hour, which counts for nothing, and two hours in one batch.
+    rows = [(d, t, m, hour) for (d, _, t, m), hour in [
+        (_reading(1, None, 9, 8, 10, float("nan")), first), (_reading(2, None, 9, 8, 11, None), first),
+        (_reading(3, "fan", 9, 8, 10, 2.5), first), (_reading(4, "fan", 9, 8, 40, 9.0), None),
+        (_reading(5, None, 9, 8, 40, 3.0), second), (_reading(5, None, 9, 8, 40, 3.0), second)]]
+    late = [(d, t, m, second) for d, _, t, m in [_reading(6, "fan", 9, 8, 20, None), _reading(7, None, 9, 8, 50, 1.0)]]
+    got = _run_batches(spark, tmp_path, SUMMED, [rows, late], live_expiry)
+    assert sorted(((b, r["device_id"], r["window_start"], r["sum"], r["batch_hour"]) for b, r in got), key=str) == [
+        (0, None, _bucket(9, 8, 10), 0.0, second), (1, "fan", _bucket(9, 8, 10), 2.5, second),
+        (1, None, _bucket(9, 8, 40), 6.0, second)]
+
+
+def test_expiry_hands_over_no_times(spark, tmp_path):
+    """Times cost more to move into Python and back than all other columns together."""
+    expired = live_expiry(spark.readStream.schema(SUMMED).parquet(str(tmp_path)))
+    columns = expired._jdf.queryExecution().analyzed().child().functionExpr().children()
+    assert [columns.apply(i).dataType().typeName() for i in range(columns.size())] == [
+        "string", "long", "double", "long"]
+
+
 def test_live_progress_reports_event_times_and_watermark(spark, tmp_path):
     inbox, ckpt = str(tmp_path / "inbox"), str(tmp_path / "ckpt")
     progress = []
