people_json_batches: list the minute folders with a few tasks per core

Symptom: Reading back 8,476 minute folders began with a job of 16 s that only listed them.
Evidence: Spark starts a listing task for each folder. In a recording of the JVM, 58 % of the CPU samples were in such tasks reading the Hadoop settings sent with them, before any listing.
Fix: The folders are opened through a reader that lets each core list many folders in a few tasks. The setting is put back afterwards.
Effect: at 1 GB of input CPU 1099 -> 840 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 78 -> 62 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1200 -> 864 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 75 -> 58 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1198 -> 836 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 82 -> 62 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -17,6 +17,7 @@ from rillet.operators.decode import decode_people
 from rillet.plans.common import appended_result
 from rillet.schemas import PERSON
 from rillet.session import run_folder, use_utc
+from rillet.sources.folders import read_many_folders
 from rillet.sources.tables import read_stream, read_table
 
 PERSON_COLUMNS = ["line_id", *PERSON.fieldNames()]
@@ -116,7 +117,7 @@ def json_batches(spark: SparkSession, folder: str, out: str | None = None) -> Da
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_minute").json(out))
     schema = T.StructType([*PERSON.fields, T.StructField("line_id", T.LongType()),
                            T.StructField("batch_minute", T.TimestampType())])
-    return spark.read.schema(schema).json(out).select(*PERSON_COLUMNS, "batch_minute")
+    return read_many_folders(spark, out, schema, "json").select(*PERSON_COLUMNS, "batch_minute")
 
 
 # Reference SQL (DuckDB dialect) over the stored feeds.

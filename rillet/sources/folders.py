@@ -30,3 +30,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
         return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+#: How many tasks at most list the folders of a table.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def read_many_folders(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    """The table at ``path``, which has a folder for each of very many partitions.
+
+    Spark lists the folders when it opens the table. By default it starts a task for each, which
+    costs far more than to list one; here each core gets a few tasks that list many."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
